@@ -1,0 +1,422 @@
+"""One job per named query. Each takes ``(spark, folder)``, reads the project's tables from
+``folder`` and returns the result as a DataFrame. Parameters take the library defaults; jobs that
+save anything write below a fresh folder inside the session's checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cinesift import tables
+from cinesift.config import scratch_path
+from cinesift.functions.columns import count_list, recode_title_type
+from cinesift.operators import catalog as cat
+from cinesift.operators import graph, profile, relational, store
+from cinesift.operators.lookup import DEFAULT_FIND_BASE, RecordedService, distributed_lookup as lookup_all, request_urls
+from cinesift.plans import catalog as catalog_plan
+from cinesift.plans import dense, enrich, frontier, refresh, responses
+from cinesift.sources.snapshots import materialize_if_missing as reuse_or_build
+from cinesift.sources.snapshots import read_snapshot, write_snapshot
+
+
+def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return tables.load(spark, folder, name)
+
+
+def _rated(spark, folder):
+    return cat.rated_titles(_t(spark, folder, "title_basics"), _t(spark, folder, "title_ratings"))
+
+
+def _catalog_all(spark, folder):
+    return cat.catalog_cut(_rated(spark, folder), "all")
+
+
+def _edges(spark, folder):
+    return graph.rekey_ratings(_t(spark, folder, "ml_ratings"), _t(spark, folder, "ml_links"))
+
+
+def _rekeyed(spark, folder):
+    return _edges(spark, folder).select("userId", "imdbId", "rating")
+
+
+# Catalog ---------------------------------------------------------------------------------------
+
+def ingest_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_plan.ingest_titles(_t(spark, folder, "title_basics"), _t(spark, folder, "title_ratings"))
+
+
+def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_plan.build_catalog(
+        spark, _t(spark, folder, "title_basics"), _t(spark, folder, "title_ratings"),
+        scratch_path(spark, "catalog_all"), "all",
+    )
+
+
+def catalog_all(spark: SparkSession, folder: str) -> DataFrame:
+    return _catalog_all(spark, folder)
+
+
+def catalog_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.catalog_cut(_rated(spark, folder), "movies")
+
+
+def catalog_series(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.catalog_cut(_rated(spark, folder), "series")
+
+
+def materialize_if_missing(spark: SparkSession, folder: str) -> DataFrame:
+    return reuse_or_build(spark, scratch_path(spark, "catalog_copy"), lambda: _catalog_all(spark, folder))
+
+
+def snapshot_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    path = write_snapshot(_catalog_all(spark, folder), scratch_path(spark, "snapshot"))
+    return read_snapshot(spark, path)
+
+
+def feature_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.feature_films(_t(spark, folder, "title_basics"))
+
+
+def join_crew_names(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.crew_with_names(
+        _t(spark, folder, "title_basics"), _t(spark, folder, "title_ratings"),
+        _t(spark, folder, "title_crew"), _t(spark, folder, "name_basics"),
+    )
+
+
+def top_titles_with_directors(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.top_titles_with_directors(
+        _t(spark, folder, "title_basics"), _t(spark, folder, "title_ratings"),
+        _t(spark, folder, "title_crew"), _t(spark, folder, "name_basics"),
+    )
+
+
+def top_k_titles(spark: SparkSession, folder: str) -> DataFrame:
+    titles = _t(spark, folder, "title_basics").join(
+        _t(spark, folder, "title_ratings").select("tconst", "numVotes"), "tconst", "left"
+    )
+    return cat.most_voted(titles, 10).select("position", "tconst", "titleType", "primaryTitle", "numVotes")
+
+
+def split_count(spark: SparkSession, folder: str) -> DataFrame:
+    crew = _t(spark, folder, "title_crew")
+    return crew.select("tconst", "directors", count_list("directors").alias("n_directors"))
+
+
+def recode_values(spark: SparkSession, folder: str) -> DataFrame:
+    b = _t(spark, folder, "title_basics")
+    return b.select("tconst", "titleType", recode_title_type("titleType").alias("type"))
+
+
+def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.distinct_values(_t(spark, folder, "title_basics"), "titleType")
+
+
+def log_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.log_histogram(_t(spark, folder, "title_ratings"), "numVotes")
+
+
+# Alternative titles -----------------------------------------------------------------------------
+
+def akas_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.akas_summary(_t(spark, folder, "title_akas"))
+
+
+def count_of_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.count_of_counts(_t(spark, folder, "title_akas"))
+
+
+def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.value_counts(_t(spark, folder, "title_akas"), "region")
+
+
+def title_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Alternative titles of the title with the most of them (ties: smallest id)."""
+    akas = _t(spark, folder, "title_akas")
+    busiest = (
+        akas.groupBy("titleId").agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), F.asc("titleId")).select("titleId").first()
+    )
+    if busiest is None:
+        return akas.limit(0)
+    return cat.title_lookup(akas, busiest["titleId"])
+
+
+def head_tail(spark: SparkSession, folder: str) -> DataFrame:
+    out = profile.head_tail(_t(spark, folder, "title_akas"), ["titleId", "ordering"], 10_000, "head")
+    return out.select("position", *[f.name for f in tables.TABLE_SCHEMAS["title_akas"].fields])
+
+
+# Rating graph ---------------------------------------------------------------------------------
+
+def join_rating_links(spark: SparkSession, folder: str) -> DataFrame:
+    return _edges(spark, folder)
+
+
+def degree_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.degree_table(_rekeyed(spark, folder))
+
+
+def min_degree(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.min_degree(_rekeyed(spark, folder))
+
+
+def group_size_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.group_size_filter(_rekeyed(spark, folder), "imdbId", graph.DEFAULT_K)
+
+
+def k_core(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.k_core(_rekeyed(spark, folder), graph.DEFAULT_K)
+
+
+def k_core_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.k_core_bounded(_rekeyed(spark, folder), graph.DEFAULT_K, rounds=3)
+
+
+def k_core_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.k_core_sweep(_rekeyed(spark, folder))
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.core_numbers(_rekeyed(spark, folder))
+
+
+def narrow_types(spark: SparkSession, folder: str) -> DataFrame:
+    return dense.narrow_types(_rekeyed(spark, folder))
+
+
+def dictionary_encode(spark: SparkSession, folder: str) -> DataFrame:
+    ids = _rekeyed(spark, folder).where(F.col("imdbId").isNotNull()).select("imdbId").distinct()
+    coded = relational.with_position(ids, [F.asc("imdbId")], "code")
+    return coded.select("imdbId", F.col("code").cast("int"))
+
+
+def build_dense_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return dense.build_dense_ratings(
+        spark, _t(spark, folder, "ml_ratings"), _t(spark, folder, "ml_links"), scratch_path(spark, "dense"),
+        graph.DEFAULT_K, report={},
+    )
+
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each source table, of the rating log before and after pruning, and of the default
+    catalog cut."""
+    names = ["title_basics", "title_ratings", "ml_ratings", "ml_links", "tmdb_store", "fetch_candidates"]
+    counts = [(n, _t(spark, folder, n).count()) for n in names]
+    rounds: list[dict] = []
+    core = graph.k_core(_rekeyed(spark, folder), graph.DEFAULT_K, on_round=rounds.append)
+    after = rounds[-1]["rows"] if rounds else core.count()
+    counts += [
+        ("ratings_before", dict(counts)["ml_ratings"]),
+        ("ratings_after", after),
+        ("catalog_all", _catalog_all(spark, folder).count()),
+    ]
+    return spark.createDataFrame(counts, "name string, n bigint")
+
+
+# Responses ------------------------------------------------------------------------------------
+
+def parse_response_json(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.document_shape(_t(spark, folder, "tmdb_responses"))
+
+
+def pick_first_match(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.first_matches(_t(spark, folder, "tmdb_responses"))
+
+
+def harmonize_fields(spark: SparkSession, folder: str) -> DataFrame:
+    out = responses.chosen_results(_t(spark, folder, "tmdb_responses"))
+    return out.select("tconst", "received_at", "type", "tmdbid", "title", "name", "original_title", "date_text")
+
+
+def parse_release_date(spark: SparkSession, folder: str) -> DataFrame:
+    out = responses.chosen_results(_t(spark, folder, "tmdb_responses"))
+    return out.select("tconst", "received_at", "date_text", "date_release")
+
+
+def normalize_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.normalize_responses(_t(spark, folder, "tmdb_responses"))
+
+
+def latest_response_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.latest_responses(_t(spark, folder, "tmdb_responses"))
+
+
+def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.lookup_outcomes(_t(spark, folder, "tmdb_responses"))
+
+
+def widen_struct(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.widen_latest(_t(spark, folder, "tmdb_responses"))
+
+
+def stamp_fetch_date(spark: SparkSession, folder: str) -> DataFrame:
+    stamped = responses.stamp_fetch_date(responses.widen_latest(_t(spark, folder, "tmdb_responses")))
+    return stamped.select("tconst", "type", "date_fetched", "cutoff")
+
+
+# Store ------------------------------------------------------------------------------------------
+
+def _store(spark, folder):
+    return _t(spark, folder, "tmdb_store")
+
+
+def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    return store.first_per_title(_store(spark, folder)).select("tconst", "seq", *store.STORE_COLUMNS[1:])
+
+
+def evict_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    return store.evict_incomplete(_store(spark, folder)).select(*store.STORE_WITH_SEQ)
+
+
+def evict_stale(spark: SparkSession, folder: str) -> DataFrame:
+    return store.evict_stale(_store(spark, folder)).select(*store.STORE_WITH_SEQ)
+
+
+def evict_all_null(spark: SparkSession, folder: str) -> DataFrame:
+    return store.evict_all_null(_store(spark, folder)).select(*store.STORE_WITH_SEQ)
+
+
+def coalesce_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return store.backfill_type(_store(spark, folder)).select(*store.STORE_WITH_SEQ)
+
+
+def repair_type_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    repaired = store.repair_type_from_catalog(_store(spark, folder), _catalog_all(spark, folder))
+    path = write_snapshot(repaired.select(*store.STORE_WITH_SEQ), scratch_path(spark, "store_repaired"))
+    return read_snapshot(spark, path)
+
+
+def store_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return store.store_profile(_store(spark, folder))
+
+
+def date_range(spark: SparkSession, folder: str) -> DataFrame:
+    return store.release_range(_store(spark, folder))
+
+
+def sort_report(spark: SparkSession, folder: str) -> DataFrame:
+    ranked = relational.with_position(_store(spark, folder), [F.desc_nulls_last("popularity"), F.asc("seq")])
+    return ranked.select("position", "seq", "tconst", "type", "popularity", "date_release", "date_fetched")
+
+
+def append_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    batch = responses.normalize_responses(_t(spark, folder, "tmdb_responses")).select(
+        "tconst", "type", "date_release", "popularity", "original_language", "overview", "poster_path"
+    )
+    out = relational.append_by_name(_store(spark, folder), batch)
+    return out.select(*store.STORE_COLUMNS, "seq")
+
+
+def empty_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed empty store with one normalized batch appended."""
+    batch = responses.normalize_responses(_t(spark, folder, "tmdb_responses")).select(
+        "tconst", "type", "date_release", "popularity", "original_language", "overview", "poster_path"
+    )
+    return relational.append_by_name(enrich.empty_store(spark), batch).select(*store.STORE_COLUMNS, "seq")
+
+
+def enriched_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    first = store.first_per_title(_store(spark, folder)).select(
+        "tconst", F.lit(True).alias("fetched"), "type", "date_release", "popularity", "original_language",
+        "poster_path", "date_fetched",
+    )
+    c = _catalog_all(spark, folder).select("tconst", "titleType", "primaryTitle", "startYear", "averageRating", "numVotes")
+    out = c.join(first, "tconst", "left").withColumn("fetched", F.coalesce(F.col("fetched"), F.lit(False)))
+    return out.select(
+        "tconst", "titleType", "primaryTitle", "startYear", "averageRating", "numVotes", "fetched", "type",
+        "date_release", "popularity", "original_language", "poster_path", "date_fetched",
+    )
+
+
+# Frontier ---------------------------------------------------------------------------------------
+
+def _candidates(spark, folder):
+    return _t(spark, folder, "fetch_candidates")
+
+
+def anti_join_pending(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier.pending_titles(_catalog_all(spark, folder), _store(spark, folder))
+
+
+def limit_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier.limit_frontier(_catalog_all(spark, folder), _store(spark, folder))
+
+
+def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
+    work = frontier.limit_frontier(_catalog_all(spark, folder), _store(spark, folder))
+    return relational.assign_batches(work, frontier.DEFAULT_BATCH_SIZE).select("position", "tconst", "batch")
+
+
+def batch_math(spark: SparkSession, folder: str) -> DataFrame:
+    work = frontier.limit_frontier(_catalog_all(spark, folder), _store(spark, folder))
+    return frontier.batch_bounds(work, frontier.DEFAULT_BATCH_SIZE)
+
+
+def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    f = frontier.plan(
+        _catalog_all(spark, folder).select("tconst", "numVotes"), _store(spark, folder), frontier.votes_order(),
+        frontier.REFRESH_LIMIT,
+    )
+    return frontier.coverage(f, frontier.DEFAULT_BATCH_SIZE)
+
+
+def plan_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier.plan_frontier(_candidates(spark, folder), _store(spark, folder))
+
+
+def frontier_max_priority(spark: SparkSession, folder: str) -> DataFrame:
+    pending = frontier.plan_frontier(_candidates(spark, folder), _store(spark, folder))
+    return frontier.max_pending(pending, "rating")
+
+
+def priority_by_votes(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier.priority_by_votes(_catalog_all(spark, folder))
+
+
+def priority_by_recs(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier.priority_by_recs(_candidates(spark, folder), _catalog_all(spark, folder))
+
+
+def build_request_url(spark: SparkSession, folder: str) -> DataFrame:
+    return request_urls(_candidates(spark, folder), DEFAULT_FIND_BASE)
+
+
+# Enrichment -----------------------------------------------------------------------------------
+
+def _service(spark, folder):
+    return RecordedService(_t(spark, folder, "tmdb_responses"))
+
+
+def distributed_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    pending = frontier.plan_frontier(_candidates(spark, folder), _store(spark, folder))
+    return lookup_all(pending, _service(spark, folder), scratch_path(spark, "raw_answers"))
+
+
+def enrich_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.enrich_incremental(
+        spark, _candidates(spark, folder), scratch_path(spark, "store"), _service(spark, folder),
+        initial_store=_store(spark, folder),
+    )
+
+
+def resume_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """An enrichment run stopped inside its third batch, then started again to completion."""
+    root = scratch_path(spark, "store")
+    args = (spark, _candidates(spark, folder), root, _service(spark, folder))
+    try:
+        enrich.enrich_incremental(*args, initial_store=_store(spark, folder), stop_after_batches=2, stop_inside_batch=True)
+    except enrich.RunInterrupted:
+        pass
+    return enrich.enrich_incremental(*args, initial_store=_store(spark, folder))
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    paths = refresh.RefreshPaths(
+        catalog=scratch_path(spark, "catalog_all"), dense=scratch_path(spark, "dense"), store=scratch_path(spark, "store")
+    )
+    return refresh.refresh_all(
+        spark, _t(spark, folder, "title_basics"), _t(spark, folder, "title_ratings"), _t(spark, folder, "ml_ratings"),
+        _t(spark, folder, "ml_links"), paths, _service(spark, folder), initial_store=_store(spark, folder),
+    )
+
