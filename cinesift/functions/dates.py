@@ -42,3 +42,9 @@ def refetch_cutoff(as_of: dt.date | str | None = None, days: int = DEFAULT_REFET
 def cutoff_column(cutoff: dt.date | str | None, as_of: dt.date | str | None) -> Column:
     """An explicit cutoff date, or the default derived from the run date."""
     return refetch_cutoff(as_of) if cutoff is None else as_date(cutoff)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
