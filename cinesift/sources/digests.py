@@ -7,7 +7,6 @@ inside a pandas batch function over the table of paths. Both run on executors.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,34 +28,34 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
 
 
-def _chunked_md5(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.fs as pafs
+def file_digests(spark: SparkSession, root: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+    """``file_name`` (relative to ``root``) and lowercase hex ``md5`` of every file below it."""
+    chunk_size = _CHUNK
 
-    for batch in batches:
-        digests = []
-        for path in batch["path"]:
-            fs, inner = pafs.FileSystem.from_uri(path)
-            h = hashlib.md5()
-            with fs.open_input_stream(inner) as stream:
-                while True:
-                    chunk = stream.read(_CHUNK)
-                    if not chunk:
-                        break
-                    h.update(chunk)
-            digests.append(h.hexdigest())
-        yield pd.DataFrame({"path": batch["path"], "md5": digests})
+    # Defined here so that it is shipped to the executors by value, with no import of this package.
+    def chunked_md5(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import hashlib
 
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            digests = []
+            for path in batch["path"]:
+                fs, inner = pafs.FileSystem.from_uri(path if "://" in path else path.replace("file:", "file://", 1))
+                h = hashlib.md5()
+                with fs.open_input_stream(inner) as stream:
+                    while chunk := stream.read(chunk_size):
+                        h.update(chunk)
+                digests.append(h.hexdigest())
+            yield pd.DataFrame({"path": batch["path"], "md5": digests})
 
-def file_digests(spark: SparkSession, root: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
-    """``file_name`` (relative to ``root``) and lowercase hex ``md5`` of every file below it."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     small = listing.where(F.col("length") <= whole_file_limit).select("path", F.md5("content").alias("md5"))
-    large = (
-        listing.where(F.col("length") > whole_file_limit)
-        .select("path")
-        .mapInPandas(_chunked_md5, "path string, md5 string")
-    )
-    return small.unionByName(large).select(_relative(F.col("path"), root).alias("file_name"), "md5")
+    large_paths = listing.where(F.col("length") > whole_file_limit).select("path")
+    # Listing reads no file content; the Python pass is planned only when a large file exists.
+    if large_paths.limit(1).count() > 0:
+        small = small.unionByName(large_paths.mapInPandas(chunked_md5, "path string, md5 string"))
+    return small.select(_relative(F.col("path"), root).alias("file_name"), "md5")
 
 
 def changed_files(manifest: DataFrame, digests: DataFrame) -> DataFrame:
