@@ -94,14 +94,6 @@ def _bounded_sql(k: int, rounds: int) -> str:
 K_CORE_BOUNDED_SQL = _bounded_sql(K, 3)
 
 
-def k_core_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.k_core_sweep(edges(spark, folder))
-
-
-def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.core_numbers(edges(spark, folder))
-
-
 def narrow_types(spark: SparkSession, folder: str) -> DataFrame:
     return dense.narrow_types(edges(spark, folder))
 

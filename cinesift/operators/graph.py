@@ -91,12 +91,17 @@ def prune_pass(edges: DataFrame, key: str, k: int, limit: int = BROADCAST_KEY_LI
     elif kept == 0:
         out = edges.limit(0)
     elif removed <= kept:
-        out = filter_by_keys(edges, deg.where(F.col("n") < k), key, keep=False, n_keys=removed, limit=limit)
+        out = filter_by_keys(edges, deg.where(F.col("n") < k), key, keep=False, n_keys=removed, limit=limit, unique=True)
     else:
-        out = filter_by_keys(edges, deg.where(F.col("n") >= k), key, keep=True, n_keys=kept, limit=limit)
+        out = filter_by_keys(edges, deg.where(F.col("n") >= k), key, keep=True, n_keys=kept, limit=limit, unique=True)
     return PassResult(out, removed, kept, rows, deg, int(stats["total"]))
 
 
+# Rounds between checkpoints of the pruned rows. In between, each round's rows are its input filtered
+# by the (persisted) degree tables, so a plan never holds more than this many rounds of filters.
+CHECKPOINT_EVERY = 3
+
+
 def _prune(
     edges: DataFrame,
     k: int,
@@ -105,13 +110,17 @@ def _prune(
     max_rounds: int | None,
     on_round: Callable[[dict], None] | None,
     limit: int,
+    checkpoint_every: int = CHECKPOINT_EVERY,
 ) -> DataFrame:
     current = edges.checkpoint(eager=True)
+    held: list[DataFrame] = []
+    pending_filters = 0
     rnd = 0
     while max_rounds is None or rnd < max_rounds:
         rnd += 1
         by_title = prune_pass(current, title, k, limit)
         by_user = prune_pass(by_title.edges, user, k, limit)
+        held += [by_title.degrees, by_user.degrees]
         info = {
             "round": rnd,
             "rows_before": by_title.rows_before,
@@ -125,11 +134,20 @@ def _prune(
             on_round(info)
         if by_title.removed_keys == 0 and by_user.removed_keys == 0:
             break
-        current = by_user.edges.checkpoint(eager=True)
-        by_title.degrees.unpersist()
-        by_user.degrees.unpersist()
+        current = by_user.edges
+        pending_filters += 1
         if by_user.rows == 0:
             break
+        if pending_filters >= checkpoint_every:
+            current = current.checkpoint(eager=True)
+            pending_filters = 0
+            for d in held:
+                d.unpersist()
+            held = []
+    if pending_filters:
+        current = current.checkpoint(eager=True)
+    for d in held:
+        d.unpersist()
     return current
 
 

@@ -80,8 +80,9 @@ def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
 
 
-def _key_side(keys: DataFrame, key: str, alias: str) -> DataFrame:
-    return keys.select(F.col(key).alias(alias)).distinct()
+def _key_side(keys: DataFrame, key: str, alias: str, unique: bool) -> DataFrame:
+    side = keys.select(F.col(key).alias(alias))
+    return side if unique else side.distinct()
 
 
 def filter_by_keys(
@@ -91,14 +92,15 @@ def filter_by_keys(
     keep: bool,
     n_keys: int | None = None,
     limit: int = BROADCAST_KEY_LIMIT,
+    unique: bool = False,
 ) -> DataFrame:
     """Keep (``keep=True``) or drop the rows of ``df`` whose ``key`` appears in ``keys``.
 
     Keys match null-safely, so a null key is one value like any other. ``keys`` is broadcast only when
     its known key count ``n_keys`` is within ``limit``; otherwise the join shuffles on the key and
-    adaptive execution splits any skewed partition.
+    adaptive execution splits any skewed partition. ``unique`` says the keys are already distinct.
     """
-    side = _key_side(keys, key, "_key")
+    side = _key_side(keys, key, "_key", unique)
     if n_keys is not None and n_keys <= limit:
         side = F.broadcast(side)
     how = "left_semi" if keep else "left_anti"
