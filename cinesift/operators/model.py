@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,37 +44,59 @@ def fit_biases(
     title: str = "imdbId",
     rating: str = "rating",
     limit: int = BROADCAST_KEY_LIMIT,
+    prepared: bool = False,
 ) -> BiasModel:
     """Fit the global mean and shrunk per-title and per-user biases on ``train``. A regularization
-    of ``None`` drops that kind of bias (infinite shrinkage)."""
-    rows = train.select(user, title, F.col(rating).cast("double").alias("_r")).checkpoint(eager=True)
+    of ``None`` drops that kind of bias (infinite shrinkage). ``prepared`` says ``train`` is already
+    materialized with the columns ``user``, ``title`` and ``_r`` (the rating as a double)."""
+    rows = train if prepared else prepare(train, user, title, rating)
     mean = rows.agg(F.avg("_r")).first()[0]
     mean = float(mean) if mean is not None else (MIN_RATING + MAX_RATING) / 2
-    users = rows.select(user).distinct().withColumn("b_u", F.lit(0.0)).checkpoint(eager=True)
     if reg_title is None and reg_user is None:
         titles = rows.select(title).distinct().withColumn("b_i", F.lit(0.0))
+        users = rows.select(user).distinct().withColumn("b_u", F.lit(0.0))
         return BiasModel(mean, titles, users, user, title)
     reg_title = 1e300 if reg_title is None else reg_title
     reg_user = 1e300 if reg_user is None else reg_user
+    users = None
     titles = None
-    n_titles = 0
+    n_titles = None
+    held: list[DataFrame] = []
     for _ in range(max(1, passes)):
-        with_u = rows.join(users, user, "left")
+        resid = F.col("_r") - F.lit(mean)
+        if users is not None:
+            with_u = rows.join(users, user, "left")
+            resid = resid - F.coalesce("b_u", F.lit(0.0))
+        else:
+            with_u = rows
         titles = (
             with_u.groupBy(title)
-            .agg((F.sum(F.col("_r") - F.lit(mean) - F.coalesce("b_u", F.lit(0.0))) / (F.count(F.lit(1)) + F.lit(reg_title))).alias("b_i"))
-            .checkpoint(eager=True)
+            .agg((F.sum(resid) / (F.count(F.lit(1)) + F.lit(reg_title))).alias("b_i"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        n_titles = titles.count()
+        held.append(titles)
+        if n_titles is None:
+            n_titles = titles.count()
         with_t = _join_titles(rows, titles, title, n_titles, limit)
         users = (
             with_t.groupBy(user)
             .agg((F.sum(F.col("_r") - F.lit(mean) - F.coalesce("b_i", F.lit(0.0))) / (F.count(F.lit(1)) + F.lit(reg_user))).alias("b_u"))
-            .checkpoint(eager=True)
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        held.append(users)
+    # Materialize the final tables, then release the earlier passes they were built from.
+    titles.count()
+    users.count()
+    for d in held[:-2]:
+        d.unpersist()
     return BiasModel(mean, titles, users, user, title)
 
 
+def prepare(train: DataFrame, user: str = "userId", title: str = "imdbId", rating: str = "rating") -> DataFrame:
+    """Training rows reduced to the three model columns and written once as a checkpoint."""
+    return train.select(user, title, F.col(rating).cast("double").alias("_r")).checkpoint(eager=True)
+
+
 # Regularization pairs (titles, users) tried by the validated fit; (None, None) is the mean alone.
 REG_CANDIDATES = ((10.0, 10.0), (50.0, 50.0), (200.0, 200.0), (None, 50.0), (50.0, None), (None, None))
 
@@ -86,20 +109,48 @@ def fit_validated(
     user: str = "userId",
     title: str = "imdbId",
     rating: str = "rating",
+    limit: int = BROADCAST_KEY_LIMIT,
 ) -> tuple[BiasModel, dict]:
     """Choose the regularization on the latest ``holdout`` share of ``train`` (by time), then refit
     on all of it. Returns the model and the holdout error of every candidate.
 
-    Judging on later ratings mirrors how the model is used; when users and titles carry no signal
-    the mean alone wins and the model predicts the training mean.
+    Every candidate is scored in the same passes: one grouped sum per title, one per user with a
+    column per candidate, and one error sum over the held-out rows, so the number of candidates adds
+    columns, not jobs. Judging on later ratings mirrors how the model is used; when users and titles
+    carry no signal the mean alone wins and the model predicts the training mean.
     """
     split = train.agg(F.percentile_approx(time_col, 1.0 - holdout, 10_000)).first()[0]
     scores: dict = {}
     if split is not None:
-        early, late = train.where(F.col(time_col) < split), train.where(F.col(time_col) >= split)
-        for rt, ru in candidates:
-            m = fit_biases(early, rt, ru, user=user, title=title, rating=rating)
-            scores[(rt, ru)] = rmse(predict(m, late), rating, "prediction")
+        early = prepare(train.where(F.col(time_col) < split), user, title, rating)
+        late = train.where(F.col(time_col) >= split).select(user, title, F.col(rating).cast("double").alias("_r"))
+        mean = early.agg(F.avg("_r")).first()[0]
+        if mean is not None:
+            stats = early.groupBy(title).agg(F.sum(F.col("_r") - F.lit(mean)).alias("_s"), F.count(F.lit(1)).alias("_n"))
+            n_titles = stats.count()
+            t_cols = [
+                (F.col("_s") / (F.col("_n") + F.lit(rt)) if rt is not None else F.lit(0.0)).alias(f"_bi{j}")
+                for j, (rt, _) in enumerate(candidates)
+            ]
+            tb = stats.select(title, *t_cols).persist(StorageLevel.MEMORY_AND_DISK)
+            with_t = _join_titles(early, tb, title, n_titles, limit)
+            u_cols = [
+                (
+                    F.sum(F.col("_r") - F.lit(mean) - F.coalesce(f"_bi{j}", F.lit(0.0))) / (F.count(F.lit(1)) + F.lit(ru))
+                    if ru is not None else F.lit(0.0)
+                ).alias(f"_bu{j}")
+                for j, (_, ru) in enumerate(candidates)
+            ]
+            ub = with_t.groupBy(user).agg(*u_cols)
+            scored = _join_titles(late, tb, title, n_titles, limit).join(ub, user, "left")
+            errs = []
+            for j in range(len(candidates)):
+                raw = F.lit(mean) + F.coalesce(f"_bu{j}", F.lit(0.0)) + F.coalesce(f"_bi{j}", F.lit(0.0))
+                pred = F.least(F.greatest(raw, F.lit(MIN_RATING)), F.lit(MAX_RATING))
+                errs.append(F.sqrt(F.avg(F.pow(F.col("_r") - pred, 2))).alias(f"_e{j}"))
+            row = scored.agg(*errs).first()
+            tb.unpersist()
+            scores = {c: row[f"_e{j}"] for j, c in enumerate(candidates)}
     valid = {c: v for c, v in scores.items() if v is not None}
     best = min(valid, key=lambda c: valid[c]) if valid else (None, None)
     return fit_biases(train, best[0], best[1], user=user, title=title, rating=rating), scores
