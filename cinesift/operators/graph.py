@@ -213,23 +213,26 @@ def core_numbers(
 
     Uses the h-index iteration of distributed k-core decomposition: every estimate starts at the
     degree and is lowered to the h-index of its neighbours' estimates, counting each row, until no
-    estimate changes. The fixed point is the core number. Only vertex tables are checkpointed per
-    iteration; the edge list is aggregated to (user, title, multiplicity) once.
+    estimate changes. The fixed point is the core number. Only the vertex tables change; they are
+    persisted each iteration and checkpointed every few, and the edge list is aggregated to
+    (user, title, multiplicity) once.
     """
     pairs = edges.groupBy(user, title).agg(F.count(F.lit(1)).alias("_mult")).checkpoint(eager=True)
     users = pairs.groupBy(user).agg(F.sum("_mult").alias("_eu")).checkpoint(eager=True)
     titles = pairs.groupBy(title).agg(F.sum("_mult").alias("_et")).checkpoint(eager=True)
     n_titles = titles.count()
+    held: list[DataFrame] = []
     it = 0
     while max_iterations is None or it < max_iterations:
         it += 1
         t_side = F.broadcast(titles) if n_titles <= limit else titles
         with_t = pairs.join(t_side, pairs[title].eqNullSafe(t_side[title])).select(pairs[user], "_et", "_mult")
         hu = _h_index(with_t, user, "_et", "_mult")
+        # Persisted rather than checkpointed: counting the changes materializes it in the same job.
         new_users = (
             users.join(hu, user, "left")
             .select(user, F.least("_eu", F.coalesce("_h", "_eu")).alias("_new"), "_eu")
-        ).checkpoint(eager=True)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         changed_u = new_users.where(F.col("_new") != F.col("_eu")).count()
         users = new_users.select(user, F.col("_new").alias("_eu"))
 
@@ -238,12 +241,21 @@ def core_numbers(
         new_titles = (
             titles.join(ht, titles[title].eqNullSafe(ht[title]), "left")
             .select(titles[title], F.least("_et", F.coalesce("_h", "_et")).alias("_new"), "_et")
-        ).checkpoint(eager=True)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         changed_t = new_titles.where(F.col("_new") != F.col("_et")).count()
         titles = new_titles.select(title, F.col("_new").alias("_et"))
+        held += [new_users, new_titles]
         log.info("core numbers iteration %d: %d users and %d titles changed", it, changed_u, changed_t)
         if changed_u == 0 and changed_t == 0:
             break
+        if it % CHECKPOINT_EVERY == 0:
+            users, titles = users.checkpoint(eager=True), titles.checkpoint(eager=True)
+            for d in held:
+                d.unpersist()
+            held = []
+    users, titles = users.checkpoint(eager=True), titles.checkpoint(eager=True)
+    for d in held:
+        d.unpersist()
     u_out = users.select(F.lit("user").alias("side"), F.col(user).cast("string").alias("id"), F.col("_eu").cast("bigint").alias("core"))
     t_out = titles.select(F.lit("title").alias("side"), F.col(title).cast("string").alias("id"), F.col("_et").cast("bigint").alias("core"))
     return u_out.unionByName(t_out)
