@@ -92,7 +92,7 @@ FROM ({VOTES_FRONTIER_SQL}) f GROUP BY 1
 def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     f = frontier.plan(
         catalog_all(spark, folder).select("tconst", "numVotes"), _store(spark, folder), frontier.votes_order(),
-        frontier.REFRESH_LIMIT,
+        frontier.REFRESH_LIMIT, unique_titles=True,
     )
     return frontier.coverage(f, frontier.DEFAULT_BATCH_SIZE)
 
