@@ -213,40 +213,46 @@ def core_numbers(
 
     Uses the h-index iteration of distributed k-core decomposition: every estimate starts at the
     degree and is lowered to the h-index of its neighbours' estimates, counting each row, until no
-    estimate changes. The fixed point is the core number. Only the vertex tables change; they are
-    persisted each iteration and checkpointed every few, and the edge list is aggregated to
-    (user, title, multiplicity) once.
+    estimate changes. The fixed point is the core number. The edge list is aggregated to (user,
+    title, multiplicity) once and never shuffled again while the vertex tables fit the broadcast
+    limit: each side's estimates are broadcast to the edges and only the per-(vertex, estimate) sums,
+    combined map-side, cross the network, so a hot vertex does not land whole in one task. Each
+    iteration updates users, then titles from the new user estimates, and counts both sides' changes
+    in one job; the vertex tables are persisted each iteration and checkpointed every few.
     """
     pairs = edges.groupBy(user, title).agg(F.count(F.lit(1)).alias("_mult")).checkpoint(eager=True)
     users = pairs.groupBy(user).agg(F.sum("_mult").alias("_eu")).checkpoint(eager=True)
     titles = pairs.groupBy(title).agg(F.sum("_mult").alias("_et")).checkpoint(eager=True)
-    n_titles = titles.count()
+    small_users, small_titles = users.count() <= limit, titles.count() <= limit
     held: list[DataFrame] = []
     it = 0
     while max_iterations is None or it < max_iterations:
         it += 1
-        t_side = F.broadcast(titles) if n_titles <= limit else titles
+        t_side = F.broadcast(titles) if small_titles else titles
         with_t = pairs.join(t_side, pairs[title].eqNullSafe(t_side[title])).select(pairs[user], "_et", "_mult")
         hu = _h_index(with_t, user, "_et", "_mult")
-        # Persisted rather than checkpointed: counting the changes materializes it in the same job.
         new_users = (
-            users.join(hu, user, "left")
-            .select(user, F.least("_eu", F.coalesce("_h", "_eu")).alias("_new"), "_eu")
+            users.join(hu, user, "left").select(user, F.least("_eu", F.coalesce("_h", "_eu")).alias("_new"), "_eu")
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        changed_u = new_users.where(F.col("_new") != F.col("_eu")).count()
-        users = new_users.select(user, F.col("_new").alias("_eu"))
+        next_users = new_users.select(user, F.col("_new").alias("_eu"))
 
-        with_u = pairs.join(users, user).select(pairs[title], "_eu", "_mult")
+        u_side = F.broadcast(next_users) if small_users else next_users
+        with_u = pairs.join(u_side, user).select(pairs[title], "_eu", "_mult")
         ht = _h_index(with_u, title, "_eu", "_mult")
         new_titles = (
             titles.join(ht, titles[title].eqNullSafe(ht[title]), "left")
             .select(titles[title], F.least("_et", F.coalesce("_h", "_et")).alias("_new"), "_et")
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        changed_t = new_titles.where(F.col("_new") != F.col("_et")).count()
-        titles = new_titles.select(title, F.col("_new").alias("_et"))
+        changes = (
+            new_users.where(F.col("_new") != F.col("_eu")).select(F.lit("user").alias("side"))
+            .unionByName(new_titles.where(F.col("_new") != F.col("_et")).select(F.lit("title").alias("side")))
+            .groupBy("side").count()
+        )
+        changed = {r["side"]: int(r["count"]) for r in changes.collect()}
+        users, titles = next_users, new_titles.select(title, F.col("_new").alias("_et"))
         held += [new_users, new_titles]
-        log.info("core numbers iteration %d: %d users and %d titles changed", it, changed_u, changed_t)
-        if changed_u == 0 and changed_t == 0:
+        log.info("core numbers iteration %d: %s estimates changed", it, changed)
+        if not changed:
             break
         if it % CHECKPOINT_EVERY == 0:
             users, titles = users.checkpoint(eager=True), titles.checkpoint(eager=True)
