@@ -67,9 +67,17 @@ PERSON_COLUMNS = ["primaryName", "birthYear", "deathYear", "primaryProfession",
 
 def attach_director(df: DataFrame, names: DataFrame) -> DataFrame:
     """Attach the person whose nconst equals the whole ``directors`` text, so a list of several
-    directors matches no one."""
-    people = names.select(F.col("nconst").alias("directors"), *PERSON_COLUMNS)
-    return df.join(people, "directors", "left")
+    directors matches no one.
+
+    Many titles have no director, and a shuffle join would send every null key to one task. Null
+    keys are therefore hashed by their title id instead, and the join condition still requires a
+    director, so they spread over all tasks and never match. A hot non-null director is left to the
+    adaptive skew-join split (the people side has one row per id).
+    """
+    people = names.select(F.col("nconst").alias("_nconst"), *PERSON_COLUMNS)
+    spread = df.withColumn("_dkey", F.coalesce(F.col("directors"), F.concat(F.lit("\u0000"), F.col("tconst"))))
+    cond = (spread["_dkey"] == people["_nconst"]) & spread["directors"].isNotNull()
+    return spread.join(people, cond, "left").drop("_dkey", "_nconst")
 
 
 def crew_with_names(basics: DataFrame, ratings: DataFrame, crew: DataFrame, names: DataFrame) -> DataFrame:

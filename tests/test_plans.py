@@ -43,3 +43,13 @@ def test_no_python_outside_lookups(spark, small_folder):
 def test_degree_counts_use_partial_aggregation(spark, small_folder):
     text = plan_text(ratings.degree_counts(spark, small_folder))
     assert "partial_count" in text
+
+
+def test_titles_without_director_spread_over_tasks(spark, small_folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(catalog.join_crew_names(spark, small_folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(_dkey" in text
+    assert "isnotnull(directors" in text
