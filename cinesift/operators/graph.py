@@ -304,14 +304,21 @@ def k_core_sweep(
     """
     ks = sorted({int(k) for k in ks})
     cores = core_numbers(edges, user, title, limit=limit).checkpoint(eager=True)
+    sizes = {r["side"]: int(r["count"]) for r in cores.groupBy("side").count().collect()}
     ucore = cores.where(F.col("side") == "user").select(F.col("id").alias("_uid"), F.col("core").alias("_cu"))
     tcore = cores.where(F.col("side") == "title").select(F.col("id").alias("_tid2"), F.col("core").alias("_ct"))
+    if sizes.get("user", 0) <= limit:
+        ucore = F.broadcast(ucore)
+    if sizes.get("title", 0) <= limit:
+        tcore = F.broadcast(tcore)
+    # Rows are summed per (user, title) first, combined map-side, so only distinct pairs are joined.
     row_levels = (
-        edges.select(F.col(user).cast("string").alias("_uid"), F.col(title).cast("string").alias("_tid"))
+        edges.groupBy(F.col(user).cast("string").alias("_uid"), F.col(title).cast("string").alias("_tid"))
+        .agg(F.count(F.lit(1)).alias("_m"))
         .join(ucore, "_uid")
         .join(tcore, F.col("_tid").eqNullSafe(F.col("_tid2")))
         .groupBy(F.least("_cu", "_ct").alias("level"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_m").alias("n"))
     )
     vertex_levels = cores.groupBy("side", F.col("core").alias("level")).agg(F.count(F.lit(1)).alias("n"))
     rows = _at_or_above(row_levels, ks, "rows")

@@ -35,6 +35,13 @@ def _join_titles(df: DataFrame, titles: DataFrame, title: str, n_titles: int, li
     return df.join(side, df[title].eqNullSafe(side["_t"]), "left").drop("_t")
 
 
+def _join_users(df: DataFrame, users: DataFrame, user: str, n_users: int, limit: int) -> DataFrame:
+    """Left join of ``users`` on ``user``, broadcast when ``n_users`` is within ``limit`` so the rows
+    are not shuffled by user (one user may hold a large share of them)."""
+    side = F.broadcast(users) if n_users <= limit else users
+    return df.join(side, user, "left")
+
+
 def fit_biases(
     train: DataFrame,
     reg_title: float | None = 10.0,
@@ -50,8 +57,9 @@ def fit_biases(
     of ``None`` drops that kind of bias (infinite shrinkage). ``prepared`` says ``train`` is already
     materialized with the columns ``user``, ``title`` and ``_r`` (the rating as a double)."""
     rows = train if prepared else prepare(train, user, title, rating)
-    mean = rows.agg(F.avg("_r")).first()[0]
-    mean = float(mean) if mean is not None else (MIN_RATING + MAX_RATING) / 2
+    first = rows.agg(F.avg("_r"), F.count_distinct(user)).first()
+    mean = float(first[0]) if first[0] is not None else (MIN_RATING + MAX_RATING) / 2
+    n_users = int(first[1])
     if reg_title is None and reg_user is None:
         titles = rows.select(title).distinct().withColumn("b_i", F.lit(0.0))
         users = rows.select(user).distinct().withColumn("b_u", F.lit(0.0))
@@ -65,7 +73,7 @@ def fit_biases(
     for _ in range(max(1, passes)):
         resid = F.col("_r") - F.lit(mean)
         if users is not None:
-            with_u = rows.join(users, user, "left")
+            with_u = _join_users(rows, users, user, n_users, limit)
             resid = resid - F.coalesce("b_u", F.lit(0.0))
         else:
             with_u = rows
@@ -124,7 +132,7 @@ def fit_validated(
     if split is not None:
         early = prepare(train.where(F.col(time_col) < split), user, title, rating)
         late = train.where(F.col(time_col) >= split).select(user, title, F.col(rating).cast("double").alias("_r"))
-        mean = early.agg(F.avg("_r")).first()[0]
+        mean, n_users = early.agg(F.avg("_r"), F.count_distinct(user)).first()
         if mean is not None:
             stats = early.groupBy(title).agg(F.sum(F.col("_r") - F.lit(mean)).alias("_s"), F.count(F.lit(1)).alias("_n"))
             n_titles = stats.count()
@@ -142,7 +150,7 @@ def fit_validated(
                 for j, (_, ru) in enumerate(candidates)
             ]
             ub = with_t.groupBy(user).agg(*u_cols)
-            scored = _join_titles(late, tb, title, n_titles, limit).join(ub, user, "left")
+            scored = _join_users(_join_titles(late, tb, title, n_titles, limit), ub, user, n_users, limit)
             errs = []
             for j in range(len(candidates)):
                 raw = F.lit(mean) + F.coalesce(f"_bu{j}", F.lit(0.0)) + F.coalesce(f"_bi{j}", F.lit(0.0))
@@ -159,7 +167,7 @@ def fit_validated(
 def predict(model: BiasModel, rows: DataFrame, name: str = "prediction", limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """``rows`` with a prediction clipped to the rating scale."""
     with_t = _join_titles(rows, model.titles, model.title, model.titles.count(), limit)
-    with_u = with_t.join(model.users, model.user, "left")
+    with_u = _join_users(with_t, model.users, model.user, model.users.count(), limit)
     raw = F.lit(model.mean) + F.coalesce("b_u", F.lit(0.0)) + F.coalesce("b_i", F.lit(0.0))
     pred = F.least(F.greatest(raw, F.lit(MIN_RATING)), F.lit(MAX_RATING))
     return with_u.withColumn(name, pred).drop("b_u", "b_i")
