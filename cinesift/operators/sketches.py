@@ -1,14 +1,11 @@
 """Approximate answers in bounded memory: distinct raters, vote quantiles and heavy hitters.
 
-All three aggregate with mergeable sketches, so each task keeps a bounded summary per group and
-only summaries cross the shuffle.
+All three aggregate with Spark's built-in mergeable sketches, so each task keeps a bounded summary
+per group and only summaries cross the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +14,8 @@ from pyspark.sql import functions as F
 HLL_LG_K = 14
 # Relative rank error of the quantile summaries is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Counters per heavy-hitter summary; each estimate undercounts by at most N / (counters + 1).
-HEAVY_HITTER_COUNTERS = 2_000
+# Values tracked per heavy-hitter summary; each estimate is within about 3.5 N / counters.
+HEAVY_HITTER_COUNTERS = 10_000
 
 
 def distinct_per_group(df: DataFrame, key: str, value: str, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -46,25 +43,12 @@ def quantiles_per_group(
 def heavy_hitters(df: DataFrame, key: str, k: int = 20, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """The ``k`` most frequent non-null ``key`` values with estimated counts ``n_est``.
 
-    Each task folds its rows, batch by batch, into a Misra-Gries summary of at most ``counters``
-    entries; summaries are merged by summing per key. An estimate is never above the true count and
-    at most N / (counters + 1) below it, so every value whose count exceeds the k-th largest by twice
-    that bound is returned.
+    Uses Spark's frequent-items sketch (``approx_top_k``): each task folds its rows into a summary
+    tracking at most ``counters`` values, summaries are merged, and the merged one names the top
+    ``k``. Every estimate is within about 3.5 N / ``counters`` of the true count, so every value
+    whose count exceeds the k-th largest by twice that bound is returned.
     """
-    m = counters
-
-    # Defined here so that it is shipped to the executors by value.
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["key"].value_counts(), fill_value=0)
-            if len(counts) > m:
-                cut = counts.nlargest(m + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"key": counts.index.astype(str), "n": counts.to_numpy(dtype="int64")})
-
-    keys = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("key"))
-    summaries = keys.mapInPandas(summarize, "key string, n bigint")
-    merged = summaries.groupBy("key").agg(F.sum("n").alias("n_est"))
-    top = merged.orderBy(F.desc("n_est"), F.asc("key")).limit(k)
-    return top.select(F.col("key").alias(key), F.col("n_est").cast("bigint"))
+    present = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("_key"))
+    top = present.agg(F.expr(f"approx_top_k(_key, {int(k)}, {int(counters)})").alias("_top"))
+    items = top.select(F.explode("_top").alias("_it"))
+    return items.select(F.col("_it.item").alias(key), F.col("_it.count").cast("bigint").alias("n_est"))

@@ -38,12 +38,26 @@ def test_heavy_hitters_bounds(spark):
     keys = ["hot"] * 3000 + [f"w{rng.randrange(40)}" for _ in range(4000)] + [f"r{i}" for i in range(3000)]
     rng.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "t string").repartition(6)
-    got = {r.t: r.n_est for r in sketches.heavy_hitters(df, "t", k=5, counters=50).collect()}
+    got = {r.t: r.n_est for r in sketches.heavy_hitters(df, "t", k=5, counters=256).collect()}
     exact = collections.Counter(keys)
     n = len(keys)
     assert "hot" in got and len(got) == 5
     for key, est in got.items():
-        assert exact[key] - n / 51 <= est <= exact[key]
+        assert abs(est - exact[key]) <= 3.5 * n / 256
+
+
+def test_heavy_hitters_with_far_more_values_than_counters(spark):
+    # Five frequent values among 320,000 singletons, so the summaries must evict many times.
+    ids = F.col("id")
+    df = spark.range(400_000).select(
+        F.when(ids % 20 < 5, F.concat(F.lit("h"), (ids % 20).cast("string")))
+        .otherwise(F.concat(F.lit("s"), ids.cast("string"))).alias("t")
+    ).repartition(8)
+    n = 400_000
+    got = {r.t: r.n_est for r in sketches.heavy_hitters(df, "t", k=5, counters=64).collect()}
+    assert sorted(got) == ["h0", "h1", "h2", "h3", "h4"]
+    for est in got.values():
+        assert abs(est - 20_000) <= 3.5 * n / 64
 
 
 def test_distinct_estimates_exact_when_small(spark):
