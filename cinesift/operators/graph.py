@@ -112,7 +112,9 @@ def _prune(
     limit: int,
     checkpoint_every: int = CHECKPOINT_EVERY,
 ) -> DataFrame:
-    current = edges.checkpoint(eager=True)
+    # The input is not checkpointed: the first round re-reads it (a scan and a broadcast join are
+    # cheap and deterministic), and its output, usually far smaller, is the first checkpoint.
+    current = edges
     held: list[DataFrame] = []
     pending_filters = 0
     rnd = 0
@@ -138,7 +140,7 @@ def _prune(
         pending_filters += 1
         if by_user.rows == 0:
             break
-        if pending_filters >= checkpoint_every:
+        if pending_filters >= checkpoint_every or rnd == 1:
             current = current.checkpoint(eager=True)
             pending_filters = 0
             for d in held:
@@ -162,9 +164,9 @@ def k_core(
     """The largest set of rows in which every user and every title has at least ``k`` rows.
 
     Titles and then users are pruned until a round removes nothing; the fixed point does not depend
-    on that order. Each round is checkpointed to the session's checkpoint folder so the plan stays
-    short and a lost executor recomputes at most one round. ``on_round`` receives the rows left after
-    each round.
+    on that order. The rows left after the first round, and then every few rounds, are checkpointed
+    to the session's checkpoint folder so the plan stays short and a lost executor recomputes only a
+    few cheap rounds. ``on_round`` receives the rows left after each round.
     """
     return _prune(edges, k, user, title, None, on_round, limit)
 
