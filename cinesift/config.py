@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -77,3 +78,32 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+# Writes never replace a folder: each one goes to a new attempt folder, and a folder counts once
+# Spark has written its _SUCCESS marker. Names sort by creation time.
+ATTEMPT_PREFIX = "attempt="
+
+
+def new_attempt(folder: str) -> str:
+    """A new attempt folder below ``folder`` for one write."""
+    return f"{folder.rstrip('/')}/{ATTEMPT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Attempt folders below ``folder`` whose write finished, oldest first."""
+    root = folder.rstrip("/")
+    names = [d for d in list_dirs(spark, root) if d.startswith(ATTEMPT_PREFIX)]
+    return [f"{root}/{d}" for d in names if path_exists(spark, f"{root}/{d}/_SUCCESS")]
+
+
+def first_committed(spark: SparkSession, folder: str) -> str | None:
+    """The attempt that committed first: once one exists, later attempts do not change the answer."""
+    done = committed_attempts(spark, folder)
+    return done[0] if done else None
+
+
+def newest_committed(spark: SparkSession, folder: str) -> str | None:
+    """The attempt that committed last: a later save replaces an earlier one without deleting it."""
+    done = committed_attempts(spark, folder)
+    return done[-1] if done else None

@@ -55,7 +55,7 @@ def recommend_titles(spark: SparkSession, folder: str) -> DataFrame:
         [F.asc("rank"), F.desc("rating"), F.asc("userId"), F.asc("tconst")],
         "seq",
     ).select("tconst", "rating", "seq")
-    candidates.write.mode("overwrite").parquet(scratch_path(spark, "recommended_candidates"))
+    candidates.write.mode("errorifexists").parquet(scratch_path(spark, "recommended_candidates"))
     return recs
 
 

@@ -64,5 +64,5 @@ def convert_to_parquet(df: DataFrame, path: str, partitions: int | None = None)
     """Write a dump once as Parquet, spread over ``partitions`` files, so later reads split and prune
     columns."""
     out = df.repartition(partitions) if partitions else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return path

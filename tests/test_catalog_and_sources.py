@@ -81,7 +81,8 @@ def test_materialize_reuses_complete_copy_only(spark):
     assert snapshots.materialize_if_missing(spark, path, build).count() == 3
     assert snapshots.materialize_if_missing(spark, path, lambda: spark.range(0)).count() == 3
     assert len(calls) == 1
-    os.remove(os.path.join(path, "_SUCCESS"))
+    (version,) = [d for d in os.listdir(path) if not d.startswith(".")]
+    os.remove(os.path.join(path, version, "_SUCCESS"))
     assert snapshots.materialize_if_missing(spark, path, lambda: spark.range(5)).count() == 5
     assert snapshots.materialize_if_missing(spark, path, lambda: spark.range(7), force=True).count() == 7
 
@@ -95,6 +96,10 @@ def test_dated_snapshots_replace_only_their_date(spark):
     assert latest.count() == 3
     assert {str(r.snapshot_date) for r in latest.collect()} == {"2024-02-01"}
     assert spark.read.parquet(root).where(F.col("snapshot_date") == "2024-01-01").count() == 2
+    # The replaced version stays on disk; only readers move to the newer one.
+    versions = [d for d in os.listdir(os.path.join(root, "snapshot_date=2024-02-01")) if not d.startswith(".")]
+    assert len(versions) == 2
+    assert snapshots.read_dated_snapshot(spark, root, "2024-02-01").count() == 3
 
 
 def test_snapshot_date_from_names(spark):
