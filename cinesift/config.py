@@ -107,3 +107,10 @@ def newest_committed(spark: SparkSession, folder: str) -> str | None:
     """The attempt that committed last: a later save replaces an earlier one without deleting it."""
     done = committed_attempts(spark, folder)
     return done[-1] if done else None
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob ``pattern``, found with one listing call; empty when none."""
+    fs, jpath = hadoop_fs(spark, pattern)
+    found = fs.globStatus(jpath)
+    return [] if found is None else sorted(str(f.getPath().toString()) for f in found)
