@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import fingerprints, simhash, spans
+from cinesift.llm import fingerprints, html, language, simhash, spans, urls
+
+PAGE_RULES = (
+    urls.Rule("allow", "com/"),
+    urls.Rule("block", "example.com/en/"),
+    urls.Rule("allow", "www.example.com/en/"),
+    urls.Rule("block", "net/es/"),
+    urls.Rule("block", "net/fr/"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +39,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
         simhash.as_id("component").alias("component_id"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    net = language.train_on(docs.where(~held_out))
+    return language.predict(docs, net, {"doc_id": F.col("doc_id"), "held_out": held_out})
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep, judged by their addresses alone."""
+    return urls.judge_pages(_table(spark, folder, "pages"), PAGE_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on each web page, without what surrounds it."""
+    found = html.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
