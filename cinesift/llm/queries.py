@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import fingerprints, html, language, simhash, spans, urls
+from cinesift.llm import fingerprints, html, language, leaks, mixing, sharding, simhash, spans, urls
 
 PAGE_RULES = (
     urls.Rule("allow", "com/"),
@@ -58,3 +58,38 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article on each web page, without what surrounds it."""
     found = html.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, whole or edited."""
+    return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in 24 shards of equal row counts, with equal texts side by side."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    dealt = sharding.assign_shards(rows, "doc_id", F.xxhash64("text_hash", "text_crc32", "size"), shards=24)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs sources 5, 2 and 1 in turn."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("words"))
+    mixed = mixing.mix(sized, size=F.col, text_col="words")
+    return mixed.select(
+        "doc_id",
+        F.col("_size").alias("size"),
+        F.col("_source_size").alias("source_size"),
+        F.col("_target").alias("target"),
+        (F.col("_size") * F.col("_copies")).alias("taken"),
+    )
