@@ -6,7 +6,8 @@ exponentially by document size, with one factor per source: rate = 2 / (1 + exp(
 factors solve a convex problem; Newton's method finds them, each step one grouped sum over all sizes.
 
 Rates become whole copies (0, 1 or 2) by carrying the remainder from document to document in order of
-size, so each source ends within about one of its longest documents of the target. Reruns agree.
+size, so each source ends within about one of its longest documents of the target, and mostly much closer:
+of `STARTS` remainders to begin with, the best is taken. Reruns agree.
 
 Null sources form one source of their own, the last. Null texts have no words, and a source without words
 has the target 0. Everything runs on built-in functions; the driver holds one number per source.
@@ -14,7 +15,7 @@ has the target 0. Everything runs on built-in functions; the driver holds one nu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from cinesift.config import shared_dir
 
 MOST_COPIES = 2
+STARTS = 32
 GROUP_ROWS = 100_000  # documents of one source and size that are rounded together
 MOST_SOURCES = 100_000
 _STEPS = 100
@@ -54,19 +56,19 @@ def share_out(sizes: dict[str | None, int], weights: Iterable[float], share: flo
 
 def _per_source(df: DataFrame, values: dict[str | None, tuple[float, ...]], names: tuple[str, ...]) -> DataFrame:
     """Attach numbers kept by source. At most `MOST_SOURCES` rows are broadcast."""
-    schema = StructType([StructField("_of", StringType()), *(StructField(n, DoubleType()) for n in names)])
+    schema = StructType([StructField("of", StringType()), *(StructField(n, DoubleType()) for n in names)])
     table = df.sparkSession.createDataFrame([(s, *map(float, v)) for s, v in values.items()], schema)
-    return df.join(F.broadcast(table), F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of")
+    return df.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
 
 def _rate(factor: str) -> Column:
-    return F.lit(float(MOST_COPIES)) / (1 + F.exp(-F.col(factor) * F.col("_size") / F.col("_unit")))
+    return F.lit(float(MOST_COPIES)) / (1 + F.exp(-F.col(factor) * F.col("size") / F.col("unit")))
 
 
 def tilt_factors(sizes: DataFrame, units: dict[str | None, float], targets: dict[str | None, float]) -> dict[str | None, float]:
     """Newton's method on the convex dual, for all sources at once, kept inside shrinking bounds.
 
-    `sizes` has `_source`, `_size` and `_n` (how many documents); sizes count in `units`.
+    `sizes` has `source`, `size` and `n` (how many documents); sizes count in `units`.
     """
     factor = dict.fromkeys(targets, 0.0)
     low, high = dict.fromkeys(targets, -1e6), dict.fromkeys(targets, 1e6)
@@ -74,12 +76,12 @@ def tilt_factors(sizes: DataFrame, units: dict[str | None, float], targets: dict
     for _ in range(_STEPS):
         if not open_:
             break
-        rated = _per_source(sizes, {s: (factor[s], units[s]) for s in open_}, ("_factor", "_unit")).where("_unit IS NOT NULL")
-        rate, size, n = _rate("_factor"), F.col("_size"), F.col("_n")
-        slope = n * size * size / F.col("_unit") * rate * (1 - rate / MOST_COPIES)
-        sums = rated.groupBy("_source").agg(F.sum(n * size * rate).alias("got"), F.sum(slope).alias("slope"), F.sum(n * size).alias("all"))
+        rated = _per_source(sizes, {s: (factor[s], units[s]) for s in open_}, ("factor", "unit")).where("unit IS NOT NULL")
+        rate, size, n = _rate("factor"), F.col("size"), F.col("n")
+        slope = n * size * size / F.col("unit") * rate * (1 - rate / MOST_COPIES)
+        sums = rated.groupBy("source").agg(F.sum(n * size * rate).alias("got"), F.sum(slope).alias("slope"), F.sum(n * size).alias("all"))
         for r in sums.collect():
-            s, gap = r["_source"], targets[r["_source"]] - r["got"]
+            s, gap = r["source"], targets[r["source"]] - r["got"]
             if abs(gap) <= _NEAR * r["all"]:
                 open_.discard(s)
                 continue
@@ -89,19 +91,43 @@ def tilt_factors(sizes: DataFrame, units: dict[str | None, float], targets: dict
     return factor
 
 
+def _groups(sizes: DataFrame, known: dict[str | None, tuple[float, ...]]) -> DataFrame:
+    """The rate of every group of documents, and where its first one stands in the source's running sum.
+
+    The sum starts where the whole copies of all groups come nearest to the source's target.
+    """
+    groups = _per_source(sizes, known, ("factor", "unit", "source_size", "target"))
+    before = Window.partitionBy("source").orderBy("size", "part").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("rate", F.when(F.col("target") > 0, _rate("factor")).otherwise(0.0))
+    groups = groups.withColumn("start", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(before), F.lit(0.0))).checkpoint()
+    tried = groups.withColumn("shift", F.explode(F.array(*[F.lit((k + 0.5) / STARTS) for k in range(STARTS)])))
+    copies = F.floor(F.col("start") + F.col("n") * F.col("rate") + F.col("shift")) - F.floor(F.col("start") + F.col("shift"))
+    taken = tried.groupBy("source", "shift").agg(F.abs(F.sum(copies * F.col("size")) - F.first("target")).alias("gap"))
+    nearest = {r[0]: (r[1],) for r in taken.groupBy("source").agg(F.min(F.struct("gap", "shift"))["shift"]).collect()}
+    return _per_source(groups, nearest, ("shift",)).withColumn("start", F.col("start") + F.col("shift"))
+
+
 def mix(
     docs: DataFrame,
-    size: Callable[[str], Column] = word_count,
+    size: Column | None = None,
     text_col: str = "text",
     source_col: str = "source",
     weights: tuple[float, ...] = (5, 2, 1),
     share: float = 1.5,
 ) -> DataFrame:
-    """All rows and columns of `docs`, with `_size`, `_source_size`, `_target` and `_copies` (0 to 2)."""
+    """Every row of `docs` as a struct `row`, with its `size` (by default the words of its text),
+    `source_size`, `target` and `copies` (0 to 2)."""
     shared_dir(docs.sparkSession)
-    sized = docs.withColumns({"_source": F.col(source_col).cast("string"), "_size": size(text_col), "_order": F.xxhash64(*docs.columns)})
-    sizes = sized.groupBy("_source", "_size").agg(F.count("*").alias("_n")).checkpoint()
-    per_source = sizes.groupBy("_source").agg(F.sum(F.col("_size") * F.col("_n")), F.sum("_n"), F.max("_n")).limit(MOST_SOURCES + 1).collect()
+    columns = {
+        "row": F.struct("*"),
+        "source": F.col(source_col).cast("string"),
+        "size": word_count(text_col) if size is None else size,
+        "order": F.xxhash64(*docs.columns),
+    }
+    sized = docs.select(*[c.alias(n) for n, c in columns.items()])
+    sizes = sized.groupBy("source", "size").agg(F.count("*").alias("n")).checkpoint()
+    per_source = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")), F.sum("n"), F.max("n"))
+    per_source = per_source.limit(MOST_SOURCES + 1).collect()
     if len(per_source) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources: group them first")
     totals = {r[0]: r[1] for r in per_source}
@@ -109,29 +135,22 @@ def mix(
     units = {r[0]: max(r[1] / r[2], 1.0) for r in per_source}
     factors = tilt_factors(sizes, units, targets)
 
-    # Documents of one source and size are rounded in groups of bounded size, in a row of remainders that
-    # runs through all groups of the source.
+    # Documents of one source and size are rounded together, in parts of bounded size.
     parts = max([r[3] for r in per_source], default=0) // GROUP_ROWS + 1
-    part = F.pmod("_order", F.lit(parts))
-    known = {s: (factors[s], units[s], totals[s], targets[s]) for s in totals}
-    names = ("_factor", "_unit", "_source_size", "_target")
-    keys = ["_source", "_size", "_part"]
-    groups = sized.select("_source", "_size", part.alias("_part")).groupBy(*keys).agg(F.count("*").alias("_n"))
-    groups = _per_source(groups, known, names)
-    wanted = F.when(F.col("_target") > 0, _rate("_factor")).otherwise(0.0)
-    before = Window.partitionBy("_source").orderBy("_size", "_part").rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("_rate", wanted).withColumn("_start", F.coalesce(F.sum(F.col("_n") * F.col("_rate")).over(before), F.lit(0.0)) + 0.5)
-    groups = groups.select(*[F.col(k).alias(f"_g{k}") for k in keys], "_rate", "_start", F.col("_source_size").cast("long"), "_target")
-    same = F.lit(True)
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_g{k}"))
-    placed = sized.withColumn("_part", part).join(groups, same).withColumn("_i", F.row_number().over(Window.partitionBy(*keys).orderBy("_order")))
-    upto = lambda i: F.floor(F.col("_start") + i * F.col("_rate"))
-    copies = F.greatest(F.lit(0), F.least(F.lit(MOST_COPIES), upto(F.col("_i")) - upto(F.col("_i") - 1))).cast("int")
-    return placed.select(*docs.columns, "_size", "_source_size", "_target", copies.alias("_copies"))
+    sized = sized.withColumn("part", F.pmod("order", F.lit(parts)))
+    keys = ["source", "size", "part"]
+    counts = sizes.withColumn("part", F.lit(0).cast("long"))
+    if parts > 1:
+        counts = sized.groupBy(*keys).agg(F.count("*").alias("n"))
+    groups = _groups(counts, {s: (factors[s], units[s], totals[s], targets[s]) for s in totals})
+    groups = groups.select(F.struct(*keys).alias("group"), "rate", "start", F.col("source_size").cast("long").alias("source_size"), "target")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("order"))
+    placed = sized.join(groups, F.struct(*keys).eqNullSafe(F.col("group"))).withColumn("place", place)
+    upto = lambda i: F.floor(F.col("start") + i * F.col("rate"))
+    copies = F.greatest(F.lit(0), F.least(F.lit(MOST_COPIES), upto(F.col("place")) - upto(F.col("place") - 1)))
+    return placed.select("row", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def repeat_rows(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns of `docs`."""
-    mixed = mix(docs, **options)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)
+    return mix(docs, **options).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

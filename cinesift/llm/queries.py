@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import fingerprints, html, language, leaks, mixing, sharding, simhash, spans, urls
+from cinesift.config import scratch_path
+from cinesift.llm import fingerprints, html, language, leaks, mixing, sharding, simhash, spans, tokens, urls
 
 PAGE_RULES = (
     urls.Rule("allow", "com/"),
@@ -14,6 +17,7 @@ PAGE_RULES = (
     urls.Rule("block", "net/es/"),
     urls.Rule("block", "net/fr/"),
 )
+TOKENIZER = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,7 +81,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     dealt = sharding.assign_shards(rows, "doc_id", F.xxhash64("text_hash", "text_crc32", "size"), shards=24)
     return dealt.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
@@ -85,11 +89,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2 and 1 in turn."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     sized = docs.select("doc_id", "source", mixing.word_count("text").alias("words"))
-    mixed = mixing.mix(sized, size=F.col, text_col="words")
-    return mixed.select(
-        "doc_id",
-        F.col("_size").alias("size"),
-        F.col("_source_size").alias("source_size"),
-        F.col("_target").alias("target"),
-        (F.col("_size") * F.col("_copies")).alias("taken"),
-    )
+    mixed = mixing.mix(sized, size=F.col("words"))
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def token_file(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as a token file, and what the file holds of each."""
+    return written_tokens(spark, _table(spark, folder, "documents"))
+
+
+def written_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write `docs` as a new token file below the shared folder and read it back."""
+    path = scratch_path(spark, "tokens")
+    tokens.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return tokens.read_tokens(spark, path)

@@ -134,6 +134,6 @@ def as_id(key: str) -> Column:
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` without near-duplicates: of each group the one with the smallest id stays."""
-    first = near_duplicates(docs, id_col, text_col).where("key = component").select(F.col("key").alias("_key"))
-    named = docs.withColumn("_key", document_key(id_col, text_col))
-    return named.join(first.distinct(), "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    first = near_duplicates(docs, id_col, text_col).where("key = component").select("key")
+    named = docs.select(F.struct("*").alias("row"), document_key(id_col, text_col).alias("key"))
+    return named.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
