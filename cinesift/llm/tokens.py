@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from typing import Any, NamedTuple
 
@@ -39,14 +39,26 @@ BLOCK_TOKENS = 1 << 20
 ROUND_PAIRS = 4096
 LEAST_REPEATS = 8
 LEAST_GAIN = 0.01
-KNOWN_WORDS = 400_000  # words kept with their ids in each Python process
+KNOWN_WORDS = 1_000_000  # words kept with their ids in each Python process
 _BINS = 1 << 20
+_MARKS = ".,"
 _SCHEMA = (
     "part int, block int, before long, doc_ids array<bigint>, n_tokens array<bigint>, ends array<bigint>,"
     " alphabet int, rules binary, lengths binary, symbols binary"
 )
 
 
+class _Memo(dict):
+    """Answers of a function, worked out once each."""
+
+    def __init__(self, function: Callable[[str], list[int]]) -> None:
+        self.function = function
+
+    def __missing__(self, key: str) -> list[int]:
+        self[key] = value = self.function(key)
+        return value
+
+
 class Encoder:
     """Encodes texts with a tokenizer that drops white space, so that every word is encoded only once.
 
@@ -56,36 +68,49 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.alphabet = self.tokenizer.get_vocab_size()
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        if ids("Ab, c.\n d") != [*ids("ab"), *ids(","), *ids("c"), *ids("."), *ids("d")]:
-            raise ValueError("the tokenizer must ignore case and white space and keep marks apart")
+        bytes_of = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.as_bytes = {c: bytes_of(chr(c))[0][0] for c in range(33, 256) if chr(c).isalpha()}
+        self.marks = _Memo(ids)
+        if ids("Überall, ça.\n d") != [i for p in ("überall", ",", "ça", ".", "d") for i in (self._letters(p) if p.isalpha() else ids(p))]:
+            raise ValueError("the tokenizer must work on bytes, ignore case and white space, and keep marks apart")
         self._reset()
 
     def _reset(self) -> None:
         self.index: dict[bytes, int] = {}
         self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _letters(self, text: str) -> list[int]:
+        """Ids of a word of lower-case Latin letters, straight from the tokenizer's model."""
+        return [t.id for t in self.tokenizer.model.tokenize(text.translate(self.as_bytes))]
+
     def _learn(self, words: set[bytes]) -> None:
-        parts = {}
+        lists: dict[bytes, list[int]] = {}
+        others = []
         for raw in words:
             word = raw.decode()
-            letters = word.rstrip(".,;:!?")
-            if letters != word and letters.isalpha() and max(letters) <= "\xff":
-                parts[raw] = (letters.lower(), word[len(letters) :])
+            letters = word.rstrip(_MARKS)
+            if letters.isalpha() and max(letters) <= "\xff":
+                known = self.index.get(low := letters.lower().encode())
+                own = self._letters(low.decode()) if known is None else self._of(known)
+                lists[raw] = own + self.marks[word[len(letters) :]] if letters != word else own
             else:
-                parts[raw] = (word,)
-        pieces = list({p for own in parts.values() for p in own})
-        found = dict(zip(pieces, (e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)), strict=True))
-        lists = [[i for p in own for i in found[p]] for own in parts.values()]
-        sizes = np.array([len(x) for x in lists], dtype=np.int64)
-        self.index.update(zip(parts, range(len(self.index), len(self.index) + len(parts)), strict=True))
+                others.append(raw)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        lists.update(zip(others, (e.ids for e in found), strict=True))
+        sizes = np.array([len(x) for x in lists.values()], dtype=np.int64)
+        self.index.update(zip(lists, range(len(self.index), len(self.index) + len(lists)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists.values()), np.uint32, int(sizes.sum()))])
+
+    def _of(self, known: int) -> list[int]:
+        start = self.starts[known]
+        return self.ids[start : start + self.sizes[known]].tolist()
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, an end id after each, and how many belong to each."""
