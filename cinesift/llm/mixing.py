@@ -15,12 +15,12 @@ has the target 0. Everything runs on built-in functions; the driver holds one nu
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from cinesift.config import shared_dir
 
@@ -56,8 +56,9 @@ def share_out(sizes: dict[str | None, int], weights: Iterable[float], share: flo
 
 def _per_source(df: DataFrame, values: dict[str | None, tuple[float, ...]], names: tuple[str, ...]) -> DataFrame:
     """Attach numbers kept by source. At most `MOST_SOURCES` rows are broadcast."""
-    schema = StructType([StructField("of", StringType()), *(StructField(n, DoubleType()) for n in names)])
-    table = df.sparkSession.createDataFrame([(s, *map(float, v)) for s, v in values.items()], schema)
+    rows = json.dumps([{"of": s} | dict(zip(names, map(float, v), strict=True)) for s, v in values.items()])
+    ddl = f"array<struct<of:string,{','.join(f'{n}:double' for n in names)}>>"
+    table = df.sparkSession.range(1).select(F.inline(F.from_json(F.lit(rows), ddl)))
     return df.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
 
