@@ -23,7 +23,8 @@ def approx_vote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_rated_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.heavy_hitters(edges(spark, folder), "imdbId", 20)
+    titles = spark.read.parquet(f"{folder}/ml_links.parquet").count()
+    return sketches.heavy_hitters(edges(spark, folder), "imdbId", 20, counters=max(20, titles))
 
 
 def k_core_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 HLL_LG_K = 14
 # Relative rank error of the quantile summaries is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Values tracked per heavy-hitter summary; each estimate is within about 3.5 N / counters.
-HEAVY_HITTER_COUNTERS = 10_000
+# Most values that Spark's frequent-items sketch can track.
+MOST_COUNTERS = 1_000_000
 
 
 def distinct_per_group(df: DataFrame, key: str, value: str, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -40,7 +40,7 @@ def quantiles_per_group(
     return agg.select(key, "n", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-def heavy_hitters(df: DataFrame, key: str, k: int = 20, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, k: int = 20, counters: int = 10_000) -> DataFrame:
     """The ``k`` most frequent non-null ``key`` values with estimated counts ``n_est``.
 
     Uses Spark's frequent-items sketch (``approx_top_k``): each task folds its rows into a summary
@@ -48,6 +48,8 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 20, counters: int = HEAVY_HI
     ``k``. Every estimate is within about 3.5 N / ``counters`` of the true count, so every value
     whose count exceeds the k-th largest by twice that bound is returned.
     """
+    if counters > MOST_COUNTERS:
+        raise ValueError(f"the sketch tracks at most {MOST_COUNTERS} values, not {counters}")
     present = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("_key"))
     top = present.agg(F.expr(f"approx_top_k(_key, {int(k)}, {int(counters)})").alias("_top"))
     items = top.select(F.explode("_top").alias("_it"))

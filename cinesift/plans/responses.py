@@ -1,6 +1,6 @@
 """Normalizing raw lookup responses into typed metadata records.
 
-Each response body is parsed once with a fixed schema; bodies that are not complete JSON objects
+Each response body is parsed once, by its syntax alone; bodies that are not complete JSON objects
 keep their raw text in a corrupt-record field and are set aside as failures, never as records.
 """
 
@@ -35,7 +35,7 @@ def document_shape(responses: DataFrame) -> DataFrame:
     p = parse_responses(responses)
 
     def length(field: str):
-        return F.when(F.col("parsed"), F.coalesce(F.size(F.col("doc")[field]), F.lit(0)))
+        return F.when(F.col("parsed"), F.coalesce(F.array_size(F.col("doc")[field]), F.lit(0)))
 
     return p.select(
         "tconst", "received_at", "status", "parsed",
@@ -69,7 +69,7 @@ def chosen_results(responses: DataFrame) -> DataFrame:
 def first_matches(responses: DataFrame) -> DataFrame:
     """Per parsed response: the chosen type and the id of the chosen result; null on a miss."""
     m = matched(responses)
-    return m.select("tconst", "received_at", "type", F.col("match")["id"].alias("tmdbid"))
+    return m.select("tconst", "received_at", "type", F.try_variant_get("match", "$.id", "bigint").alias("tmdbid"))
 
 
 def normalize_responses(responses: DataFrame) -> DataFrame:
@@ -103,8 +103,8 @@ def lookup_outcomes(responses: DataFrame) -> DataFrame:
     latest = parse_responses(latest_responses(responses))
     outcome = (
         F.when(~F.col("parsed"), F.lit("failed"))
-        .when(F.coalesce(F.size(F.col("doc")["movie_results"]), F.lit(0)) > 0, F.lit("movie"))
-        .when(F.coalesce(F.size(F.col("doc")["tv_results"]), F.lit(0)) > 0, F.lit("tv"))
+        .when(F.coalesce(F.array_size(F.col("doc")["movie_results"]), F.lit(0)) > 0, F.lit("movie"))
+        .when(F.coalesce(F.array_size(F.col("doc")["tv_results"]), F.lit(0)) > 0, F.lit("tv"))
         .otherwise(F.lit("miss"))
     )
     return latest.select(

@@ -77,19 +77,6 @@ TABLE_SCHEMAS = {
     "fetch_candidates": FETCH_CANDIDATES,
 }
 
-# Result fields of a lookup body. Movie and TV results share one superset struct.
-RESULT_FIELDS = _struct(
-    ("adult", _B), ("backdrop_path", _S), ("id", _L), ("overview", _S), ("poster_path", _S),
-    ("media_type", _S), ("original_language", _S), ("genre_ids", T.ArrayType(_I)), ("popularity", _D),
-    ("vote_average", _D), ("vote_count", _L),
-    ("title", _S), ("original_title", _S), ("release_date", _S), ("video", _B),
-    ("name", _S), ("original_name", _S), ("first_air_date", _S), ("origin_country", T.ArrayType(_S)),
-)
+# Lists in a lookup body, and the field that keeps the text of one that does not parse.
+RESULT_LISTS = ("movie_results", "person_results", "tv_results", "tv_episode_results", "tv_season_results")
 CORRUPT_FIELD = "_corrupt_body"
-# Person, episode and season results are only counted, so only their id is typed.
-_OTHER = T.ArrayType(_struct(("id", _L)))
-RESPONSE_BODY = _struct(
-    ("movie_results", T.ArrayType(RESULT_FIELDS)), ("person_results", _OTHER),
-    ("tv_results", T.ArrayType(RESULT_FIELDS)), ("tv_episode_results", _OTHER),
-    ("tv_season_results", _OTHER), (CORRUPT_FIELD, _S),
-)

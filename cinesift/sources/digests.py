@@ -35,13 +35,14 @@ def file_digests(spark: SparkSession, root: str, whole_file_limit: int = WHOLE_F
     # Defined here so that it is shipped to the executors by value, with no import of this package.
     def chunked_md5(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import hashlib
+        from urllib.parse import quote
 
         import pyarrow.fs as pafs
 
         for batch in batches:
             digests = []
             for path in batch["path"]:
-                fs, inner = pafs.FileSystem.from_uri(path if "://" in path else path.replace("file:", "file://", 1))
+                fs, inner = pafs.FileSystem.from_uri(quote(path if "://" in path else path.replace("file:", "file://", 1), safe="/:@"))
                 h = hashlib.md5()
                 with fs.open_input_stream(inner) as stream:
                     while chunk := stream.read(chunk_size):
@@ -77,8 +78,8 @@ def changed_files(manifest: DataFrame, digests: DataFrame) -> DataFrame:
 def parse_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Lines of ``<md5>  <name>``: the digest is the text before the first two-space separator and
     the name the rest. Lines without the separator keep their text as ``file_name`` and are flagged
-    ``malformed``; blank lines are skipped."""
-    lines = spark.read.text(path).where(F.trim(F.col("value")) != "")
+    ``malformed``, blank lines too."""
+    lines = spark.read.text(path)
     has_sep = F.instr(F.col("value"), "  ") > 0
     return lines.select(
         F.when(has_sep, F.regexp_extract("value", r"^(.*?)  ", 1)).alias("expected_md5"),
@@ -111,5 +112,6 @@ def verify_manifest(
     if strict:
         bad = out.limit(20).collect()
         if bad:
-            raise ManifestMismatch("; ".join(f"{r.file_name}: {r.status}" for r in bad))
+            shown = "; ".join(f"{r.file_name}: {r.status}" for r in bad)
+            raise ManifestMismatch(f"{out.count()} lines fail, among them {shown}")
     return out

@@ -36,13 +36,13 @@ def frame(spark, rows):
 
 
 CASES = [
-    ("tt21382296", 200, body([movie(1)])),
-    ("tt0059855", 200, body([movie(2, overview="大醉俠")])),
-    ("tt27426266", 200, body()),
-    ("tt37232949", 200, body([{"id": 4, "original_title": "No poster", "poster_path": None}])),
-    ("tt24074470", 200, body([movie(5), movie(6)])),
-    ("tt0944947", 200, body(tvs=[tv(7)])),
-    ("tt0092337", 200, body([movie(8)], [tv(9)])),
+    ("tt9000001", 200, body([movie(1)])),
+    ("tt9000002", 200, body([movie(2, overview="大醉俠")])),
+    ("tt9000003", 200, body()),
+    ("tt9000004", 200, body([{"id": 4, "original_title": "No poster", "poster_path": None}])),
+    ("tt9000005", 200, body([movie(5), movie(6)])),
+    ("tt9000006", 200, body(tvs=[tv(7)])),
+    ("tt9000007", 200, body([movie(8)], [tv(9)])),
     ("tt0000010", 500, None),
     ("tt0000011", None, None),
     ("tt0000012", 200, body([movie(12)])[:-20]),
@@ -53,20 +53,20 @@ CASES = [
 
 def test_records_follow_first_match_rules(spark):
     out = {r.tconst: r for r in responses.normalize_responses(frame(spark, CASES)).collect()}
-    assert set(out) == {"tt21382296", "tt0059855", "tt37232949", "tt24074470", "tt0944947", "tt0092337"}
-    assert out["tt21382296"].type == "movie" and str(out["tt21382296"].date_release) == "2020-01-05"
-    assert out["tt0059855"].overview == "大醉俠"
-    assert out["tt37232949"].poster_path is None and out["tt37232949"].date_release is None
-    assert out["tt37232949"].type == "movie"
-    assert out["tt24074470"].tmdbid == 5
-    assert out["tt0944947"].type == "tv" and str(out["tt0944947"].date_release) == "2011-04-17"
-    assert out["tt0944947"].original_title == "OS7"
-    assert out["tt0092337"].type == "movie"
+    assert set(out) == {"tt9000001", "tt9000002", "tt9000004", "tt9000005", "tt9000006", "tt9000007"}
+    assert out["tt9000001"].type == "movie" and str(out["tt9000001"].date_release) == "2020-01-05"
+    assert out["tt9000002"].overview == "大醉俠"
+    assert out["tt9000004"].poster_path is None and out["tt9000004"].date_release is None
+    assert out["tt9000004"].type == "movie"
+    assert out["tt9000005"].tmdbid == 5
+    assert out["tt9000006"].type == "tv" and str(out["tt9000006"].date_release) == "2011-04-17"
+    assert out["tt9000006"].original_title == "OS7"
+    assert out["tt9000007"].type == "movie"
 
 
 def test_shapes_and_failures(spark):
     shape = {r.tconst: r for r in responses.document_shape(frame(spark, CASES)).collect()}
-    assert shape["tt0092337"].parsed and shape["tt0092337"].n_movie == 1 and shape["tt0092337"].n_tv == 1
+    assert shape["tt9000007"].parsed and shape["tt9000007"].n_movie == 1 and shape["tt9000007"].n_tv == 1
     for failed in ("tt0000010", "tt0000011", "tt0000012", "tt0000014"):
         assert shape[failed].parsed is False and shape[failed].n_movie is None
     assert shape["tt0000013"].n_person == 1
@@ -78,7 +78,7 @@ def test_shapes_and_failures(spark):
 def test_misses_become_tombstones_and_failures_nothing(spark):
     wide = {r.tconst: r for r in responses.widened(frame(spark, CASES)).collect()}
     assert "tt0000010" not in wide and "tt0000012" not in wide
-    miss = wide["tt27426266"]
+    miss = wide["tt9000003"]
     assert miss.type is None and all(getattr(miss, c) is None for c in schemas.PAYLOAD_COLUMNS)
     assert wide["tt0000013"].type is None
 
