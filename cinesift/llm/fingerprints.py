@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cinesift.llm.ranges import in_descending_order
-from cinesift.llm.words import hash_words, mix, rolling, slices
+from cinesift.llm.words import hash_words, in_pieces, mix, rolling, slices
 
 SHINGLE_WORDS = 5
 BINS = 256
@@ -85,7 +85,7 @@ def add_fingerprint(df: DataFrame, text_col: str = "text", name: str = "fingerpr
     base = df.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             prints = to_text(*minhash(batch.column(text_col).to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(prints, pa.string())], names=[*batch.schema.names, name]
@@ -111,7 +111,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int | None] = []
         texts: list[str] = []
-        for batch in batches:
+        for batch in in_pieces(batches):
             ids += batch.column("doc_id").to_pylist()
             texts += batch.column("text").to_pylist()
             own = len(ids) - sum(batch.column("borrowed").to_pylist())

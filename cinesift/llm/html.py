@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cinesift.llm.words import in_pieces
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong"
@@ -170,7 +172,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", name: str = "text") -
     columns = rows.columns[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts = pa.array([main_text(h.as_py()) for h in batch.columns[-1]], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=[*columns, name])
 

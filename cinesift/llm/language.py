@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinesift.llm.words import in_pieces
+
 SAMPLE_PER_LANGUAGE = 600
 WINDOWS_PER_TEXT = 3
 MOST_WINDOWS = 90_000
@@ -191,7 +193,7 @@ def predict(docs: DataFrame, net: Network | None, keep: dict[str, Column], text_
     columns = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             names, scores = identify(net, batch.column("_text").to_pylist())
             found = [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], names=columns)
@@ -203,7 +205,7 @@ def keep_identified(docs: DataFrame, net: Network | None, text_col: str = "text"
     """The documents in a language, unchanged: those without letters go."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             names, _ = identify(net, batch.column(batch.schema.names.index(text_col)).to_pylist())
             yield batch.filter(pa.array([n != UNKNOWN for n in names], pa.bool_()))
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesift.llm.words import Words, hash_words, rolling, slices
+from cinesift.llm.words import Words, hash_words, in_pieces, rolling, slices
 
 SEED_WORDS = 3
 RARE = 1e-8
@@ -63,7 +63,7 @@ def word_rates(docs: DataFrame, known: np.ndarray, text_col: str = "text") -> np
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(known) + 1, dtype=np.int64)
-        for batch in batches:
+        for batch in in_pieces(batches):
             for _, texts in slices(_lowered(batch.column(0))):
                 found = _plain_words(texts).hashes
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
@@ -173,7 +173,7 @@ def find_leaks(
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items = shared.value
-            for batch in batches:
+            for batch in in_pieces(batches):
                 for first, texts in slices(_lowered(batch.column("text"))):
                     found = [(first + i, *hit) for i, own in enumerate(_split(_plain_words(texts))) for hit in search(items, own)]
                     if found:
@@ -198,7 +198,7 @@ def remove_leaks(
         text_at = docs.columns.index(text_col)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_pieces(batches):
                 clean = [
                     not search(shared.value, own)
                     for _, texts in slices(_lowered(batch.column(text_at)))

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from cinesift.config import shared_dir
 from cinesift.llm.components import components
+from cinesift.llm.words import in_pieces
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -112,7 +113,7 @@ def near_duplicates(
         raise ValueError("the distance is two or three bits")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             found = [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
             bits = pa.array(np.array(found, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("key"), bits], names=["key", "bits"])

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesift.llm.words import Words, hash_words, rolling, slices
+from cinesift.llm.words import Words, hash_words, in_pieces, rolling, slices
 
 WINDOW = 20
 ANCHOR = 8
@@ -61,7 +61,7 @@ def _rows(
     """Run `work` on the words of every slice of texts and send on the columns it returns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             rest = {n: batch.column(n) for n in batch.schema.names if n != "text"}
             for first, texts in slices(batch.column("text").to_pylist()):
                 part = {n: c.slice(first, len(texts)) for n, c in rest.items()}

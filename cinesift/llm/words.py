@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
@@ -71,6 +72,13 @@ def hash_words(texts: Sequence[bytes]) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into smaller ones, so that only a few texts at a time are Python objects."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
     """Cut a batch into runs of about `SLICE_BYTES`, with the position of each run; null is empty."""
     first, size, run = 0, 0, []
