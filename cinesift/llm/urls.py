@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from cinesift.config import shared_dir
+
 # Trades that mark a host as unwanted.
 UNWANTED = (
     "adult", "ads", "adserver", "bet", "bets", "betting", "casino", "casinos", "escort", "escorts", "gambling", "jackpot",
@@ -106,18 +108,24 @@ class Judge(NamedTuple):
         return self.start + sum(self.weights.get(w, 0.0) for w in words)
 
 
+def most_frequent(counts: DataFrame, n: Column) -> list:
+    """Rows of the most frequent words, at most `VOCABULARY`: all from the lowest count on that fits."""
+    counts = counts.withColumn("n", n).checkpoint()
+    fits, least = 0, None
+    for r in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        fits += r["count"]
+        if fits > VOCABULARY:
+            break
+        least = r["n"]
+    return counts.where(F.col("n") >= least).orderBy("word").collect() if least is not None else []
+
+
 def word_counts(pages: DataFrame, html_col: str = "html") -> dict[str, int]:
     """The most frequent words of all pages, without markup."""
     text = F.regexp_replace(F.lower(F.col(html_col)), "<[^>]*>", " ")
     words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word"))
-    top = (
-        words.where(F.length("word").between(2, LONGEST_WORD))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(VOCABULARY)
-    )
-    return {r["word"]: r["count"] for r in top.collect()}
+    counts = words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
+    return {r["word"]: r["count"] for r in most_frequent(counts, F.col("count"))}
 
 
 def segmenter(counts: dict[str, int]) -> Segmenter:
@@ -147,7 +155,7 @@ def train(addresses: DataFrame, split: Segmenter) -> Judge:
     if not block:
         return Judge({}, -1.0)
     weights = {}
-    for r in counts.orderBy(F.desc(F.col("block") + F.col("allow")), "word").limit(VOCABULARY).collect():
+    for r in most_frequent(counts, F.col("block") + F.col("allow")):
         prior = _PRIOR_WEIGHT * (r["block"] + r["allow"]) / (block + allow)
         weights[r["word"]] = log((r["block"] + prior) / (block + _PRIOR_WEIGHT)) - log((r["allow"] + prior) / (allow + _PRIOR_WEIGHT))
     return Judge(weights, log(block + 1) - log(allow + 1))
@@ -159,6 +167,7 @@ def judge_pages(pages: DataFrame, rules: Iterable[Rule], id_col: str = "page_id"
     host, path = host_and_path("url")
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"))
     rows = rows.select("page_id", host.alias("host"), path.alias("path"))
+    shared_dir(pages.sparkSession)
     split = segmenter(word_counts(pages, html_col))
     judge = train(rows, split)
 
