@@ -240,3 +240,27 @@ HEAD_TAIL_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY titleId, ordering) AS BIGINT) AS position, *
 FROM title_akas ORDER BY titleId, ordering LIMIT 10000
 """
+
+
+def join_title_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rated title with its average rating and vote count."""
+    return rated(spark, folder)
+
+
+JOIN_TITLE_RATINGS_SQL = RATED_SQL
+
+
+def title_directors(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per title and director, with the director's details if they are known."""
+    return cat.directors(table(spark, folder, "title_crew"), table(spark, folder, "name_basics"))
+
+
+TITLE_DIRECTORS_SQL = """
+WITH listed AS (
+    SELECT tconst, list_filter(string_split(directors, ','), lambda x: x <> '') AS people FROM title_crew WHERE directors IS NOT NULL
+), entries AS (
+    SELECT tconst, unnest(people) AS nconst, generate_subscripts(people, 1)::INT AS position FROM listed
+)
+SELECT e.tconst, e.position, e.nconst, n.primaryName, n.birthYear, n.deathYear
+FROM entries e LEFT JOIN name_basics n USING (nconst)
+"""

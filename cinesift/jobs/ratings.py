@@ -154,3 +154,23 @@ UNION ALL SELECT 'ratings_before', count(*) FROM ml_ratings
 UNION ALL SELECT 'ratings_after', count(*) FROM ({k_core_sql(K)}) core
 UNION ALL SELECT 'catalog_all', count(*) FROM ({CATALOG_ALL_SQL}) c
 """
+
+
+def sort_degree_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Users and titles of the rating graph, the ones with the fewest ratings first."""
+    log = edges(spark, folder)
+    sides = []
+    for side, key, last in (("user", "userId", F.col("userId").asc()), ("title", "imdbId", F.col("imdbId").asc_nulls_last())):
+        ranked = relational.with_position(log.groupBy(key).agg(F.count("*").alias("n")), ["n", last])
+        sides.append(ranked.select(F.lit(side).alias("side"), "position", F.col(key).cast("string").alias("id"), "n"))
+    return sides[0].union(sides[1])
+
+
+SORT_DEGREE_REPORT_SQL = f"""
+WITH edges AS ({EDGES_SQL}),
+users AS (SELECT userId, count(*) AS n FROM edges GROUP BY 1),
+titles AS (SELECT imdbId, count(*) AS n FROM edges GROUP BY 1)
+SELECT 'user' AS side, row_number() OVER (ORDER BY n, userId) AS position, userId::VARCHAR AS id, n FROM users
+UNION ALL
+SELECT 'title', row_number() OVER (ORDER BY n, imdbId NULLS LAST), imdbId, n FROM titles
+"""

@@ -10,6 +10,7 @@ from cinesift.jobs.common import CATALOG_ALL_SQL, catalog_all, table
 from cinesift.jobs.responses import fields_sql
 from cinesift.operators import relational, store
 from cinesift.plans import enrich, responses
+from cinesift.schemas import STORE_COLUMNS
 from cinesift.sources.snapshots import read_snapshot, write_snapshot
 
 STORE_SQL_COLUMNS = "tconst, type, date_release, popularity, original_language, overview, poster_path, date_fetched"
@@ -171,3 +172,11 @@ SELECT c.tconst, c.titleType, c.primaryTitle, c.startYear, c.averageRating, c.nu
        f.date_fetched
 FROM ({CATALOG_ALL_SQL}) c LEFT JOIN first f ON c.tconst = f.tconst
 """
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The public columns of the enrichment store, in their order."""
+    return relational.project(table(spark, folder, "tmdb_store"), STORE_COLUMNS)
+
+
+PROJECT_COLUMNS_SQL = f"SELECT {', '.join(STORE_COLUMNS)} FROM tmdb_store"

@@ -109,3 +109,13 @@ def top_titles_with_directors(
         "genres", "averageRating", "numVotes", "directors", "writers", *PERSON_COLUMNS,
         count_list("directors").alias("n_directors"),
     )
+
+
+def directors(crew: DataFrame, people: DataFrame) -> DataFrame:
+    """Each title's directors in listed order, one row each; empty entries take no position."""
+    entries = F.filter(F.split("directors", ","), lambda entry: entry != "")
+    listed = crew.select("tconst", F.posexplode(entries).alias("position", "nconst"))
+    details = people.select("nconst", "primaryName", "birthYear", "deathYear")
+    return listed.join(details, "nconst", "left").select(
+        "tconst", (F.col("position") + 1).alias("position"), "nconst", "primaryName", "birthYear", "deathYear"
+    )

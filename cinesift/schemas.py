@@ -75,6 +75,9 @@ TABLE_SCHEMAS = {
     "tmdb_responses": TMDB_RESPONSES,
     "tmdb_store": TMDB_STORE,
     "fetch_candidates": FETCH_CANDIDATES,
+    "title_episode": TITLE_EPISODE,
+    "title_principals": TITLE_PRINCIPALS,
+    "ml_tags": ML_TAGS,
 }
 
 # Lists in a lookup body, and the field that keeps the text of one that does not parse.
