@@ -20,7 +20,9 @@ AKAS_COLUMNS = [f.name for f in TITLE_AKAS.fields]
 
 def ingest_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titles that have a ratings row, with their average rating and votes."""
-    return catalog_plan.ingest_titles(table(spark, folder, "title_basics"), table(spark, folder, "title_ratings"))
+    return catalog_plan.ingest_titles(
+        spark, table(spark, folder, "title_basics"), table(spark, folder, "title_ratings"), scratch_path(spark, "rated_titles")
+    )
 
 
 INGEST_TITLES_SQL = RATED_SQL

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinesift.config import scratch_path
+from cinesift.config import path_exists, scratch_path
 from cinesift.jobs.common import CATALOG_ALL_SQL, catalog_all, table
 from cinesift.jobs.responses import LATEST_SQL, fields_sql
 from cinesift.operators import relational
 from cinesift.operators.lookup import DEFAULT_FIND_BASE, RecordedService, distributed_lookup as lookup_all, request_urls
+from cinesift.operators.store import retained_store
 from cinesift.plans import enrich, frontier, refresh
+from cinesift.tables import table_path
 
 
 def _store(spark, folder):
@@ -41,13 +43,13 @@ WHERE NOT EXISTS (SELECT 1 FROM ({RETAINED_FRESH_SQL}) s WHERE s.tconst IS NOT D
 ORDER BY position LIMIT 200
 """
 
-RECS_FRONTIER_SQL = f"""
+RECS_PENDING_SQL = f"""
 WITH cand AS (SELECT * FROM fetch_candidates QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY seq) = 1)
 SELECT CAST(row_number() OVER (ORDER BY seq) AS BIGINT) AS position, tconst, rating, seq
 FROM cand c
 WHERE NOT EXISTS (SELECT 1 FROM ({RETAINED_FRESH_SQL}) s WHERE s.tconst IS NOT DISTINCT FROM c.tconst)
-ORDER BY position LIMIT 999999
 """
+RECS_FRONTIER_SQL = f"{RECS_PENDING_SQL} ORDER BY position LIMIT 999999"
 
 
 def anti_join_pending(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,8 +138,14 @@ FROM ({CATALOG_ALL_SQL}) c
 """
 
 
+def _saved_list(spark, folder):
+    """The recommender's candidate list, or None if none was saved."""
+    return _candidates(spark, folder) if path_exists(spark, table_path(folder, "fetch_candidates")) else None
+
+
 def priority_by_recs(spark: SparkSession, folder: str) -> DataFrame:
-    return frontier.priority_by_recs(_candidates(spark, folder), catalog_all(spark, folder))
+    """The recommender's candidates in stored order; without a saved list, catalog titles by votes."""
+    return frontier.priority_by_recs(_saved_list(spark, folder), catalog_all(spark, folder))
 
 
 PRIORITY_BY_RECS_SQL = """
@@ -156,7 +164,7 @@ SELECT seq, tconst, '{DEFAULT_FIND_BASE}' || tconst || '?external_source=imdb_id
 
 def distributed_lookup(spark: SparkSession, folder: str) -> DataFrame:
     pending = frontier.plan_frontier(_candidates(spark, folder), _store(spark, folder))
-    return lookup_all(pending, _service(spark, folder), scratch_path(spark, "raw_answers"))
+    return lookup_all(pending.select("tconst"), _service(spark, folder), scratch_path(spark, "raw_answers"))
 
 
 DISTRIBUTED_LOOKUP_SQL = f"""
@@ -192,7 +200,7 @@ def resume_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "store")
     args = (spark, _candidates(spark, folder), root, _service(spark, folder))
     try:
-        enrich.enrich_incremental(*args, initial_store=_store(spark, folder), stop_after_batches=2, stop_inside_batch=True)
+        enrich.enrich_incremental(*args, initial_store=_store(spark, folder), stop_after_batches=2)
     except enrich.RunInterrupted:
         pass
     return enrich.enrich_incremental(*args, initial_store=_store(spark, folder))
@@ -201,16 +209,51 @@ def resume_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 RESUME_ENRICHMENT_SQL = ENRICH_INCREMENTAL_SQL
 
 
-def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog cut, dense rating set, then the 200 most-voted pending titles enriched."""
+def _refresh(spark, folder, recommendations=None):
     paths = refresh.RefreshPaths(
         catalog=scratch_path(spark, "catalog_all"), dense=scratch_path(spark, "dense"), store=scratch_path(spark, "store")
     )
     return refresh.refresh_all(
         spark, table(spark, folder, "title_basics"), table(spark, folder, "title_ratings"),
         table(spark, folder, "ml_ratings"), table(spark, folder, "ml_links"), paths, _service(spark, folder),
-        initial_store=_store(spark, folder),
+        initial_store=_store(spark, folder), recommendations=recommendations,
     )
 
 
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog cut, dense rating set, then the 200 most-voted pending titles enriched."""
+    return _refresh(spark, folder)
+
+
 REFRESH_ALL_SQL = _enriched_sql(VOTES_FRONTIER_SQL)
+
+
+def refresh_from_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """As `refresh_all`, with the first 200 pending titles of the recommender's saved list, if there is one."""
+    return _refresh(spark, folder, _saved_list(spark, folder))
+
+
+REFRESH_FROM_RECOMMENDATIONS_SQL = _enriched_sql(f"{RECS_PENDING_SQL} ORDER BY position LIMIT 200")
+
+
+def rank_pending_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pending title's place under every fetch order of the catalog and of the recommender's list."""
+    return frontier.rank_pending(catalog_all(spark, folder), _candidates(spark, folder), retained_store(_store(spark, folder)))
+
+
+RANK_PENDING_TITLES_SQL = f"""
+WITH votes AS (
+  SELECT tconst, row_number() OVER (ORDER BY numVotes DESC, tconst) AS by_votes,
+         row_number() OVER (ORDER BY numVotes, tconst) AS by_votes_reversed
+  FROM ({CATALOG_ALL_SQL}) c WHERE tconst NOT IN (SELECT tconst FROM ({RETAINED_FRESH_SQL}) s)
+), listed AS (
+  SELECT * FROM fetch_candidates WHERE tconst NOT IN (SELECT tconst FROM ({RETAINED_FRESH_SQL}) s)
+), recs AS (
+  SELECT tconst, row_number() OVER (ORDER BY min(seq)) AS by_recs FROM listed GROUP BY tconst
+), reversed AS (
+  SELECT tconst, row_number() OVER (ORDER BY rating NULLS LAST, seq) AS by_recs_reversed
+  FROM (SELECT * FROM listed QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY rating NULLS LAST, seq) = 1)
+)
+SELECT tconst, by_votes, by_votes_reversed, by_recs, by_recs_reversed
+FROM votes FULL JOIN (recs JOIN reversed USING (tconst)) USING (tconst)
+"""

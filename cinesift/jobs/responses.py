@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinesift.config import scratch_path
 from cinesift.jobs.common import table
 from cinesift.plans import responses
 
@@ -12,6 +13,10 @@ def _responses(spark, folder):
     return table(spark, folder, "tmdb_responses")
 
 
+def _parsed(spark, folder):
+    return responses.save_parsed(_responses(spark, folder), scratch_path(spark, "parsed_responses"))
+
+
 # Reference SQL building blocks. A response counts when its status is 2xx and its body is a JSON
 # object; the chosen result is the first movie result, else the first TV result.
 PARSED_SQL = """
@@ -75,7 +80,8 @@ FROM tmdb_responses QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY rece
 
 
 def parse_response_json(spark: SparkSession, folder: str) -> DataFrame:
-    return responses.document_shape(_responses(spark, folder))
+    """What each response holds; the raw text of those that do not parse is saved with the results."""
+    return responses.document_shape(_parsed(spark, folder))
 
 
 PARSE_RESPONSE_JSON_SQL = f"""
@@ -116,7 +122,8 @@ SELECT tconst, received_at, date_text, date_release FROM ({fields_sql()}) f WHER
 
 
 def normalize_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return responses.normalize_responses(_responses(spark, folder))
+    """The typed records; failures are saved beside them."""
+    return responses.records(_parsed(spark, folder))
 
 
 NORMALIZE_RESPONSES_SQL = f"""
@@ -134,7 +141,7 @@ LATEST_RESPONSE_PER_TITLE_SQL = LATEST_SQL
 
 
 def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return responses.lookup_outcomes(_responses(spark, folder))
+    return responses.lookup_outcomes(_responses(spark, folder), scratch_path(spark, "lookup_outcomes"))
 
 
 LOOKUP_OUTCOMES_SQL = f"""

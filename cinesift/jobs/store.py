@@ -11,7 +11,6 @@ from cinesift.jobs.responses import fields_sql
 from cinesift.operators import relational, store
 from cinesift.plans import enrich, responses
 from cinesift.schemas import STORE_COLUMNS
-from cinesift.sources.snapshots import read_snapshot, write_snapshot
 
 STORE_SQL_COLUMNS = "tconst, type, date_release, popularity, original_language, overview, poster_path, date_fetched"
 WITH_SEQ_SQL_COLUMNS = "seq, " + STORE_SQL_COLUMNS
@@ -81,10 +80,11 @@ FROM tmdb_store
 
 
 def repair_type_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Store types replaced from the default catalog cut, saved as a new copy and read back."""
-    repaired = store.repair_type_from_catalog(_store(spark, folder), catalog_all(spark, folder))
-    path = write_snapshot(repaired.select(*store.STORE_WITH_SEQ), scratch_path(spark, "store_repaired"))
-    return read_snapshot(spark, path)
+    """Store types replaced from the default catalog cut, saved as the store's next generation."""
+    layout = enrich.StoreLayout(spark, scratch_path(spark, "store"))
+    layout.save_generation(_store(spark, folder))
+    layout.save_generation(store.repair_type_from_catalog(layout.read(), catalog_all(spark, folder)))
+    return layout.read().select(*store.STORE_WITH_SEQ)
 
 
 REPAIR_TYPE_FROM_CATALOG_SQL = f"""

@@ -99,11 +99,15 @@ def top_titles_with_directors(
 ) -> DataFrame:
     """The ``k`` most-voted recent feature films with crew, director details and director count.
 
-    The limit is taken before the crew joins, so only ``k`` rows are joined.
+    The chosen films' keys are broadcast to the crew and people tables, so neither is shuffled.
     """
     films = feature_films(basics).join(ratings, "tconst", "left")
-    top = most_voted(films, k).drop("position")
-    joined = attach_director(top.join(crew, "tconst", "left"), names)
+    top = most_voted(films, k).drop("position").checkpoint()
+    # Both sides below have at most one row for each of the k films.
+    with_crew = top.join(F.broadcast(crew.join(F.broadcast(top.select("tconst")), "tconst")), "tconst", "left").checkpoint()
+    wanted = with_crew.select(F.col("directors").alias("nconst")).dropna().distinct()
+    people = names.join(F.broadcast(wanted), "nconst").withColumnRenamed("nconst", "directors")
+    joined = with_crew.join(F.broadcast(people), "directors", "left")
     return joined.select(
         "tconst", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear", "runtimeMinutes",
         "genres", "averageRating", "numVotes", "directors", "writers", *PERSON_COLUMNS,

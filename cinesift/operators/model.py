@@ -106,6 +106,8 @@ def prepare(train: DataFrame, user: str = "userId", title: str = "imdbId", ratin
 
 
 # Regularization pairs (titles, users) tried by the validated fit; (None, None) is the mean alone.
+# A candidate is taken only if its gain over the mean exceeds this many standard errors.
+MIN_GAIN = 3.0
 REG_CANDIDATES = ((10.0, 10.0), (50.0, 50.0), (200.0, 200.0), (None, 50.0), (50.0, None), (None, None))
 
 
@@ -120,7 +122,8 @@ def fit_validated(
     limit: int = BROADCAST_KEY_LIMIT,
 ) -> tuple[BiasModel, dict]:
     """Choose the regularization on the latest ``holdout`` share of ``train`` (by time), then refit
-    on all of it. Returns the model and the holdout error of every candidate.
+    on all of it. Returns the model and the holdout error of every candidate. The mean alone is used unless a
+    candidate's squared error is lower by more than ``MIN_GAIN`` standard errors.
 
     Every candidate is scored in the same passes: one grouped sum per title, one per user with a
     column per candidate, and one error sum over the held-out rows, so the number of candidates adds
@@ -129,6 +132,7 @@ def fit_validated(
     """
     split = train.agg(F.percentile_approx(time_col, 1.0 - holdout, 10_000)).first()[0]
     scores: dict = {}
+    better: set = set()
     if split is not None:
         early = prepare(train.where(F.col(time_col) < split), user, title, rating)
         late = train.where(F.col(time_col) >= split).select(user, title, F.col(rating).cast("double").alias("_r"))
@@ -151,15 +155,20 @@ def fit_validated(
             ]
             ub = with_t.groupBy(user).agg(*u_cols)
             scored = _join_users(_join_titles(late, tb, title, n_titles, limit), ub, user, n_users, limit)
-            errs = []
+            errs, gains = [], []
+            from_mean = F.pow(F.col("_r") - F.lit(mean), 2)
             for j in range(len(candidates)):
                 raw = F.lit(mean) + F.coalesce(f"_bu{j}", F.lit(0.0)) + F.coalesce(f"_bi{j}", F.lit(0.0))
                 pred = F.least(F.greatest(raw, F.lit(MIN_RATING)), F.lit(MAX_RATING))
-                errs.append(F.sqrt(F.avg(F.pow(F.col("_r") - pred, 2))).alias(f"_e{j}"))
-            row = scored.agg(*errs).first()
+                error = F.pow(F.col("_r") - pred, 2)
+                errs.append(F.sqrt(F.avg(error)).alias(f"_e{j}"))
+                gain = from_mean - error
+                gains.append((F.avg(gain) > MIN_GAIN * F.stddev(gain) / F.sqrt(F.count(gain))).alias(f"_g{j}"))
+            row = scored.agg(*errs, *gains).first()
             tb.unpersist()
             scores = {c: row[f"_e{j}"] for j, c in enumerate(candidates)}
-    valid = {c: v for c, v in scores.items() if v is not None}
+            better = {c for j, c in enumerate(candidates) if row[f"_g{j}"]}
+    valid = {c: v for c, v in scores.items() if c in better}
     best = min(valid, key=lambda c: valid[c]) if valid else (None, None)
     return fit_biases(train, best[0], best[1], user=user, title=title, rating=rating), scores
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinesift.functions.dates import as_date, refetch_cutoff
 from cinesift.functions.responses import first_match, first_match_type, harmonized, is_parsed, is_success, parse_body
-from cinesift.schemas import CORRUPT_FIELD, PAYLOAD_COLUMNS
+from cinesift.schemas import PAYLOAD_COLUMNS
 
 RECORD_COLUMNS = [
     "tconst", "received_at", "type", "tmdbid", "original_title", "date_release", "popularity",
@@ -30,29 +30,48 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def document_shape(responses: DataFrame) -> DataFrame:
-    """Per response: whether it parsed and the lengths of its movie, TV and person result lists."""
-    p = parse_responses(responses)
+def _length(field: str):
+    return F.when(F.col("parsed"), F.coalesce(F.array_size(F.col("doc")[field]), F.lit(0))).cast("int")
 
-    def length(field: str):
-        return F.when(F.col("parsed"), F.coalesce(F.array_size(F.col("doc")[field]), F.lit(0)))
 
-    return p.select(
-        "tconst", "received_at", "status", "parsed",
-        length("movie_results").cast("int").alias("n_movie"),
-        length("tv_results").cast("int").alias("n_tv"),
-        length("person_results").cast("int").alias("n_person"),
+def save_parsed(responses: DataFrame, path: str) -> DataFrame:
+    """Parse every response once, save the results and return them as saved.
+
+    ``outcome`` is movie, tv, miss or failed and names the folder that holds the row, so failures lie apart from
+    records and neither is read with the other. A failure keeps its raw ``body``; other rows have the lengths
+    of their result lists and the fields of the chosen result. Extra columns of ``responses`` are kept.
+    """
+    p = parse_responses(responses).withColumn("type", F.when(F.col("parsed"), first_match_type("doc")))
+    p = p.withColumn("match", F.when(F.col("parsed"), first_match("doc")))
+    fields = harmonized("match", "type")
+    out = p.select(
+        *[c for c in responses.columns if c != "body"], "type",
+        _length("movie_results").alias("n_movie"), _length("tv_results").alias("n_tv"),
+        _length("person_results").alias("n_person"), *[fields[c].alias(c) for c in RECORD_COLUMNS[3:]],
+        F.when(~F.col("parsed"), F.col("body")).alias("body"),
+        F.when(~F.col("parsed"), F.lit("failed")).otherwise(F.coalesce("type", F.lit("miss"))).alias("outcome"),
     )
+    out.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return responses.sparkSession.read.schema(out.schema).parquet(path)
 
 
-def corrupt_responses(responses: DataFrame) -> DataFrame:
-    """Successful responses whose body did not parse, with the raw text kept for inspection."""
-    p = parse_responses(responses)
-    return p.where(is_success("status") & ~F.col("parsed")).select(
-        "tconst", "received_at", "status", "body", F.col("doc")[CORRUPT_FIELD].alias("corrupt_text")
+def document_shape(parsed: DataFrame) -> DataFrame:
+    """Per saved response: whether it parsed and the lengths of its movie, TV and person result lists."""
+    return parsed.select(
+        "tconst", "received_at", "status", (F.col("outcome") != "failed").alias("parsed"), "n_movie", "n_tv", "n_person"
     )
 
 
+def records(parsed: DataFrame) -> DataFrame:
+    """The typed record of each saved response that has one."""
+    return parsed.where(F.col("outcome").isin("movie", "tv")).select(*RECORD_COLUMNS)
+
+
+def failures(parsed: DataFrame) -> DataFrame:
+    """Saved responses to ask for again, with their raw bodies."""
+    return parsed.where(F.col("outcome") == "failed").select("tconst", "received_at", "status", "body")
+
+
 def matched(responses: DataFrame) -> DataFrame:
     """Parsed responses with their chosen ``type`` (movie, tv or null for a miss) and ``match``."""
     p = parse_responses(responses).where(F.col("parsed"))
@@ -98,18 +117,10 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     ).select("tconst", "_last.status", "_last.body", "_last.received_at", F.col("attempts").cast("bigint"))
 
 
-def lookup_outcomes(responses: DataFrame) -> DataFrame:
-    """Each title's latest response classified as movie, tv, miss or failed."""
-    latest = parse_responses(latest_responses(responses))
-    outcome = (
-        F.when(~F.col("parsed"), F.lit("failed"))
-        .when(F.coalesce(F.array_size(F.col("doc")["movie_results"]), F.lit(0)) > 0, F.lit("movie"))
-        .when(F.coalesce(F.array_size(F.col("doc")["tv_results"]), F.lit(0)) > 0, F.lit("tv"))
-        .otherwise(F.lit("miss"))
-    )
-    return latest.select(
-        "tconst", outcome.alias("outcome"), "attempts", F.col("status").alias("last_status"),
-        F.col("received_at").alias("last_received"),
+def lookup_outcomes(responses: DataFrame, path: str) -> DataFrame:
+    """Each title's latest response classified as movie, tv, miss or failed, and saved that way below ``path``."""
+    return save_parsed(latest_responses(responses), path).select(
+        "tconst", "outcome", "attempts", F.col("status").alias("last_status"), F.col("received_at").alias("last_received")
     )
 
 

@@ -60,9 +60,8 @@ def read_rating_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return read_csv(spark, path, CSV_SCHEMAS[kind])
 
 
-def convert_to_parquet(df: DataFrame, path: str, partitions: int | None = None) -> str:
-    """Write a dump once as Parquet, spread over ``partitions`` files, so later reads split and prune
-    columns."""
-    out = df.repartition(partitions) if partitions else df
-    out.write.mode("errorifexists").parquet(path)
-    return path
+def convert_to_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write a dump once as Parquet and return it as written, so later reads split and prune columns. Rows are
+    spread over files of similar size, since one task reads a whole gzip file."""
+    df.hint("rebalance").write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

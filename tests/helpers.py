@@ -9,6 +9,8 @@ from collections import Counter
 
 
 def norm(v):
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):

@@ -45,6 +45,15 @@ def test_degree_counts_use_partial_aggregation(spark, small_folder):
     assert "partial_count" in text
 
 
+def test_top_titles_do_not_shuffle_crew_or_people(spark, small_folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(catalog.top_titles_with_directors(spark, small_folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in text and "hashpartitioning(tconst" not in text
+
+
 def test_titles_without_director_spread_over_tasks(spark, small_folder):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -64,15 +64,26 @@ def test_records_follow_first_match_rules(spark):
     assert out["tt9000007"].type == "movie"
 
 
-def test_shapes_and_failures(spark):
-    shape = {r.tconst: r for r in responses.document_shape(frame(spark, CASES)).collect()}
+def test_shapes_and_failures(spark, tmp_path):
+    parsed = responses.save_parsed(frame(spark, CASES), str(tmp_path / "parsed"))
+    assert set(map(tuple, responses.records(parsed).collect())) == set(
+        map(tuple, responses.normalize_responses(frame(spark, CASES)).collect())
+    )
+    shape = {r.tconst: r for r in responses.document_shape(parsed).collect()}
     assert shape["tt9000007"].parsed and shape["tt9000007"].n_movie == 1 and shape["tt9000007"].n_tv == 1
     for failed in ("tt0000010", "tt0000011", "tt0000012", "tt0000014"):
         assert shape[failed].parsed is False and shape[failed].n_movie is None
     assert shape["tt0000013"].n_person == 1
-    corrupt = {r.tconst: r for r in responses.corrupt_responses(frame(spark, CASES)).collect()}
-    assert set(corrupt) == {"tt0000012", "tt0000014"}
-    assert corrupt["tt0000012"].corrupt_text == CASES[9][2]
+    failed = {r.tconst: r.body for r in responses.failures(parsed).collect()}
+    assert failed == {"tt0000010": None, "tt0000011": None, "tt0000012": CASES[9][2], "tt0000014": "null"}
+    # Failures lie in a folder of their own.
+    apart = spark.read.parquet(str(tmp_path / "parsed" / "outcome=failed"))
+    assert {r.tconst for r in apart.collect()} == set(failed)
+
+
+def test_no_responses_give_no_results(spark, tmp_path):
+    parsed = responses.save_parsed(frame(spark, []), str(tmp_path / "parsed"))
+    assert responses.document_shape(parsed).count() == responses.records(parsed).count() == 0
 
 
 def test_misses_become_tombstones_and_failures_nothing(spark):
@@ -83,12 +94,12 @@ def test_misses_become_tombstones_and_failures_nothing(spark):
     assert wide["tt0000013"].type is None
 
 
-def test_outcomes_use_the_latest_response(spark):
+def test_outcomes_use_the_latest_response(spark, tmp_path):
     rows = [("a", 500, None, T0), ("a", 200, body([movie(1)]), T0 + dt.timedelta(days=1)),
             ("b", 200, body([movie(2)]), T0), ("b", 429, None, T0 + dt.timedelta(days=2)),
             ("c", 200, body(), T0), ("d", 200, body(tvs=[tv(3)]), T0)]
     df = spark.createDataFrame(rows, schemas.TMDB_RESPONSES)
-    got = {r.tconst: (r.outcome, r.attempts, r.last_status) for r in responses.lookup_outcomes(df).collect()}
+    got = {r.tconst: (r.outcome, r.attempts, r.last_status) for r in responses.lookup_outcomes(df, str(tmp_path / "out")).collect()}
     assert got == {"a": ("movie", 2, 200), "b": ("failed", 2, 429), "c": ("miss", 1, 200), "d": ("tv", 1, 200)}
 
 

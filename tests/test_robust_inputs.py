@@ -9,6 +9,7 @@ import pytest
 
 from cinesift import schemas
 from cinesift.operators import sketches
+from cinesift.operators.store import first_per_title
 from cinesift.plans import responses
 from cinesift.plans.enrich import StoreLayout, enrich_incremental
 from cinesift.sources import digests, snapshots
@@ -29,10 +30,10 @@ BODIES = {
 }
 
 
-def test_bodies_are_judged_by_their_syntax(spark):
+def test_bodies_are_judged_by_their_syntax(spark, tmp_path):
     rows = [(name, 200, body, T0) for name, (body, *_) in BODIES.items()]
     frame = spark.createDataFrame(rows, schemas.TMDB_RESPONSES)
-    parsed = {r.tconst: r.parsed for r in responses.document_shape(frame).collect()}
+    parsed = {r.tconst: r.parsed for r in responses.document_shape(responses.save_parsed(frame, str(tmp_path / "p"))).collect()}
     assert parsed == {name: ok for name, (_, ok, _, _) in BODIES.items()}
     found = {r.tconst: (r.type, r.tmdbid) for r in responses.first_matches(frame).collect()}
     assert found == {name: (kind, id_) for name, (_, ok, kind, id_) in BODIES.items() if ok}
@@ -69,9 +70,9 @@ def test_batch_number_comes_from_the_sink_folder_only(spark, tmp_path):
 
 def test_another_stream_opens_its_own_generation(spark, tmp_path):
     layout = StoreLayout(spark, str(tmp_path / "store"))
-    first, _ = open_generation(spark, layout, None, "2024-01-01", "checkpoint-a")
-    assert open_generation(spark, layout, None, "2024-01-01", "checkpoint-a")[0] == first
-    assert open_generation(spark, layout, None, "2024-01-01", "checkpoint-b")[0] == first + 1
+    first, _ = open_generation(spark, layout, None, "checkpoint-a", first_per_title)
+    assert open_generation(spark, layout, None, "checkpoint-a", first_per_title)[0] == first
+    assert open_generation(spark, layout, None, "checkpoint-b", first_per_title)[0] == first + 1
 
 
 def test_nothing_pending_returns_the_retained_store(spark, tmp_path):
