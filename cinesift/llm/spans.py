@@ -21,7 +21,6 @@ listed again: it gets a result of its own, but does not count as an earlier occu
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
