@@ -14,7 +14,6 @@ learned: texts with letters then get a null prediction.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -37,7 +36,6 @@ UNKNOWN = "und"
 _WIDEST = max(WIDTHS)
 _STEP = WINDOW - _WIDEST + 1
 _BATCH = 64  # windows scored at once
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class Network(NamedTuple):
@@ -173,7 +171,7 @@ def identify(net: Network | None, texts: Sequence[str | None]) -> tuple[list[str
     names: list[str | None] = []
     scores: list[float] = []
     for text in texts:
-        if text is None or not _LETTER.search(text):
+        if text is None or not any(map(str.isalpha, text)):
             names.append(UNKNOWN)
             scores.append(0.0)
         elif net is None:

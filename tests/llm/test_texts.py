@@ -111,7 +111,7 @@ def test_language_of_unseen_texts(spark):
     rows = [(i, " ".join("".join(r.choices(alphabets[a], k=5)) for _ in range(50)), a, None, "", 0) for i, a in enumerate(list(alphabets) * 60)]
     docs = frame(spark, rows)
     net = language.train_on(docs.where("doc_id < 150"))
-    odd = [(-1, None, "aa", None, "", 0), (-2, "12 !", None, None, "", 0), (-3, "", None, None, "", 0)]
+    odd = [(-1, None, "aa", None, "", 0), (-2, "12 ½ ² !", None, None, "", 0), (-3, "", None, None, "", 0)]
     found = by_id(language.predict(docs.where("doc_id >= 150").union(frame(spark, odd)), net, {"doc_id": docs["doc_id"]}))
     assert all(found[i]["lang_pred"] == a for i, _, a, *_ in rows if i >= 150)
     assert {found[i]["lang_pred"] for i in (-1, -2, -3)} == {"und"}
