@@ -28,6 +28,28 @@ def person_careers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def collaborations(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two people credited on a common title, the number of titles they share.
+
+    A title credits a handful of people, so its pairs are few. Names are attached to credits, of which
+    there are fewer than pairs.
+    """
+    names = table(spark, folder, "name_basics").select("nconst", F.col("primaryName").alias("name"))
+    credits = table(spark, folder, "title_principals").select("tconst", "nconst").distinct().join(names, "nconst", "left")
+    first = credits.select("tconst", F.col("nconst").alias("nconst_a"), F.col("name").alias("name_a"))
+    second = credits.select("tconst", F.col("nconst").alias("nconst_b"), F.col("name").alias("name_b"))
+    pairs = first.join(second, "tconst").where("nconst_a < nconst_b").groupBy("nconst_a", "nconst_b")
+    return pairs.agg(F.max("name_a").alias("name_a"), F.max("name_b").alias("name_b"), F.count("*").alias("n_titles"))
+
+
+COLLABORATIONS_SQL = """
+WITH credits AS (SELECT DISTINCT tconst, nconst FROM title_principals), pairs AS (
+  SELECT a.nconst AS nconst_a, b.nconst AS nconst_b, count(*) AS n_titles
+  FROM credits a JOIN credits b ON a.tconst = b.tconst AND a.nconst < b.nconst GROUP BY 1, 2
+)
+SELECT nconst_a, nconst_b, a.primaryName AS name_a, b.primaryName AS name_b, n_titles
+FROM pairs LEFT JOIN name_basics a ON a.nconst = nconst_a LEFT JOIN name_basics b ON b.nconst = nconst_b
+"""
 PERSON_CAREERS_SQL = """
 WITH kinds AS (
   SELECT nconst, category, count(DISTINCT tconst) AS n FROM title_principals GROUP BY 1, 2
