@@ -36,6 +36,7 @@ UNKNOWN = "und"
 _WIDEST = max(WIDTHS)
 _STEP = WINDOW - _WIDEST + 1
 _BATCH = 64  # windows scored at once
+_SHARES = 64
 
 
 class Network(NamedTuple):
@@ -145,12 +146,13 @@ def train_on(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rank = F.xxhash64(F.col(id_col).cast("string")).alias("rank")
     lang = F.col(lang_col).cast("string").alias("lang")
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy("rank")
+    ranks = usable.select(lang, rank).withColumn("share", F.pmod("rank", F.lit(_SHARES)))
+    # First within shares of each language, so that no task sorts what all tasks found of a common one.
+    for keys in (["lang", "share"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("rank"))
+        ranks = ranks.withColumn("n", place).where(F.col("n") <= SAMPLE_PER_LANGUAGE)
     last = (
-        usable.select(lang, rank)
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= SAMPLE_PER_LANGUAGE)
-        .groupBy("lang")
+        ranks.groupBy("lang")
         .agg(F.max("rank").alias("last"))
     )
     start = lambda i: F.pmod(F.xxhash64(F.col("rank"), F.lit(i)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
