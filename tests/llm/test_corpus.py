@@ -69,6 +69,16 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert sharding.assign_shards(spark.createDataFrame([], SCHEMA), "doc_id", F.xxhash64("text"), 24).count() == 0
 
 
+def test_large_groups_take_no_more_shards_than_they_need(spark):
+    sizes = {"third": 800, "tight": 95}  # of 2400 rows in shards of 100
+    texts = [name for name, n in sizes.items() for _ in range(n)]
+    texts += [f"own {i}" for i in range(2400 - len(texts))]
+    docs = spark.createDataFrame([(i, t, None, None, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    dealt = sharding.assign_shards(docs, "doc_id", F.xxhash64("text"), 24)
+    found = {x["text"]: x["n"] for x in dealt.groupBy("row.text").agg(F.countDistinct("shard").alias("n")).collect()}
+    assert found["third"] == 8 and found["tight"] <= 2
+
+
 def test_addresses_are_judged_by_rules_then_words(spark):
     rules = [urls.Rule("allow", "com/"), urls.Rule("block", "example.com/en/"), urls.Rule("allow", "www.example.com/en/")]
     pages = [
