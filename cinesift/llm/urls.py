@@ -2,11 +2,13 @@
 
 Names such as `bestcasinobets` are first split into words: of all splits the one with the highest
 product of word frequencies is taken (Viterbi over a unigram model). Word frequencies come from the text
-of the pages. A multinomial naive Bayes model then scores the words of host and path. It learns from the
+of the pages; of those words, all that occur inside some address are held in memory, as no other can be
+part of a split. A multinomial naive Bayes model then scores the words of host and path. It learns from the
 table's own addresses: a host that names an unwanted trade (`UNWANTED`) is an example of what to block, and
 every other host of what to allow. So words that keep such company count against an address too. Each
 host counts once for a word, however many pages it has. Word rates are smoothed towards their overall
-rate, so a word seen equally often in both classes, or never, decides nothing.
+rate, so a word seen equally often in both classes decides nothing. Every word of every address has a
+weight; weights stay in a table that is joined to the words of the addresses.
 
 An address that is null or has no `://` has an empty host and path, fits no rule and is allowed.
 """
@@ -21,7 +23,6 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cinesift.config import shared_dir
 
@@ -31,7 +32,6 @@ UNWANTED = (
     "lottery", "malware", "nude", "phishing", "pill", "pills", "poker", "porn", "porno", "roulette", "sex", "slots", "spam",
     "tracker", "tracking", "viagra", "warez", "xxx",
 )
-VOCABULARY = 50_000  # most frequent words kept, of page texts and of addresses
 LONGEST_WORD = 24
 _PRIOR_WEIGHT = 20.0
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -60,11 +60,16 @@ def matching_rule(rules: Iterable[Rule], host: str = "host", path: str = "path")
     return F.greatest(*found)
 
 
+def names(host: str, path: str) -> list[str]:
+    """Runs of letters in a host without its last label, and in a path."""
+    return re.findall(r"[^\W\d_]+", f"{host.rpartition('.')[0]} {path.lower()}")
+
+
 class Segmenter:
     """Splits a name into the most probable sequence of known words."""
 
-    def __init__(self, counts: dict[str, int]) -> None:
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int) -> None:
+        """`total` is the number of all words, also of those without a count here."""
         self.costs = {w: log(total) - log(n) for w, n in counts.items()}
         self.unknown = log(total)
         self.done: dict[str, tuple[str, ...]] = {}
@@ -93,72 +98,65 @@ class Segmenter:
         return tuple(reversed(words))
 
     def words(self, host: str, path: str) -> list[str]:
-        """Words of a host without its last label, and of a path. Digits and marks separate."""
-        text = f"{host.rpartition('.')[0]} {path.lower()}"
-        return [w for name in re.findall(r"[^\W\d_]+", text) for w in self.split(name)]
-
+        return [w for name in names(host, path) for w in self.split(name)]
 
-class Judge(NamedTuple):
-    """For every known word, how far it speaks for blocking; the same for any address at all."""
 
-    weights: dict[str, float]
-    start: float
-
-    def score(self, words: list[str]) -> float:
-        return self.start + sum(self.weights.get(w, 0.0) for w in words)
+def name_parts(addresses: DataFrame) -> DataFrame:
+    """Every `word` of up to `LONGEST_WORD` letters that a name in the addresses could be split into."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)
+            yield pa.RecordBatch.from_pydict({"name": pa.array({n for h, p in pairs for n in names(h, p)}, pa.string())})
 
-def most_frequent(counts: DataFrame, n: Column) -> list:
-    """Rows of the most frequent words, at most `VOCABULARY`: all from the lowest count on that fits."""
-    counts = counts.withColumn("n", n).checkpoint()
-    fits, least = 0, None
-    for r in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        fits += r["count"]
-        if fits > VOCABULARY:
-            break
-        least = r["n"]
-    return counts.where(F.col("n") >= least).orderBy("word").collect() if least is not None else []
+    found = addresses.mapInArrow(run, "name string").distinct()
+    starts = found.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
+    sizes = F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1))
+    return starts.select("name", "start", F.explode(sizes).alias("size")).select(F.expr("substring(name, start, size)").alias("word")).distinct()
 
 
-def word_counts(pages: DataFrame, html_col: str = "html") -> dict[str, int]:
-    """The most frequent words of all pages, without markup."""
+def segmenter(pages: DataFrame, addresses: DataFrame, html_col: str = "html") -> Segmenter:
+    """A splitter that knows the words of all pages, without markup, and the unwanted trades as frequent words."""
     text = F.regexp_replace(F.lower(F.col(html_col)), "<[^>]*>", " ")
     words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word"))
-    counts = words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
-    return {r["word"]: r["count"] for r in most_frequent(counts, F.col("count"))}
-
-
-def segmenter(counts: dict[str, int]) -> Segmenter:
-    """A splitter that also knows the unwanted trades, as frequent words."""
-    common = max(counts.values(), default=1) // 10 + 1
-    return Segmenter(counts | {w: max(common, counts.get(w, 0)) for w in UNWANTED})
+    counts = words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+    total, most = counts.agg(F.sum("n"), F.max("n")).first()
+    common = (most or 1) // 10 + 1
+    unwanted = {r["word"]: r["n"] for r in counts.where(F.col("word").isin(*UNWANTED)).collect()}
+    raised = {w: max(common, unwanted.get(w, 0)) for w in UNWANTED}
+    known = {r["word"]: r["n"] for r in counts.join(name_parts(addresses), "word", "left_semi").collect()}
+    return Segmenter(known | raised, (total or 0) + sum(raised.values()) - sum(unwanted.values()) + 1)
 
 
-def train(addresses: DataFrame, split: Segmenter) -> Judge:
-    """Learn from `host` and `path` of all addresses."""
+def split_addresses(addresses: DataFrame, split: Segmenter) -> DataFrame:
+    """The `words` of every address, and whether its host names an unwanted trade (`bad`)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, words, bad = [], [], []
-            for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True):
-                unwanted = not set(UNWANTED).isdisjoint(split.words(host, ""))
-                for word in set(split.words(host, path)):
-                    hosts.append(host)
-                    words.append(word)
-                    bad.append(unwanted)
-            yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "word": pa.array(words, pa.string()), "bad": pa.array(bad, pa.bool_())})
-
-    seen = addresses.select("host", "path").distinct().mapInArrow(run, "host string, word string, bad boolean").distinct()
-    counts = seen.groupBy("word").agg(F.count_if("bad").alias("block"), F.count_if(~F.col("bad")).alias("allow"))
+            pairs = list(zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True))
+            words = pa.array([split.words(h, p) for h, p in pairs], pa.list_(pa.string()))
+            bad = pa.array([not set(UNWANTED).isdisjoint(split.words(h, "")) for h, _ in pairs], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*batch.columns, words, bad], names=["host", "path", "words", "bad"])
+
+    return addresses.mapInArrow(run, "host string, path string, words array<string>, bad boolean")
+
+
+def score(addresses: DataFrame) -> DataFrame:
+    """`host`, `path` and `score` of split addresses: how far their words speak for blocking, learned from
+    all of them."""
+    seen = addresses.select("host", "bad", F.explode(F.array_distinct("words")).alias("word")).distinct()
+    counts = seen.groupBy("word").agg(F.count_if("bad").alias("block"), F.count_if(~F.col("bad")).alias("allow")).checkpoint()
     totals = counts.agg(F.sum("block"), F.sum("allow")).first()
     block, allow = (int(n or 0) for n in totals)
     if not block:
-        return Judge({}, -1.0)
-    weights = {}
-    for r in most_frequent(counts, F.col("block") + F.col("allow")):
-        prior = _PRIOR_WEIGHT * (r["block"] + r["allow"]) / (block + allow)
-        weights[r["word"]] = log((r["block"] + prior) / (block + _PRIOR_WEIGHT)) - log((r["allow"] + prior) / (allow + _PRIOR_WEIGHT))
-    return Judge(weights, log(block + 1) - log(allow + 1))
+        return addresses.select("host", "path", F.lit(-1.0).alias("score"))
+    prior = _PRIOR_WEIGHT * (F.col("block") + F.col("allow")) / (block + allow)
+    weight = F.log((F.col("block") + prior) / (block + _PRIOR_WEIGHT)) - F.log((F.col("allow") + prior) / (allow + _PRIOR_WEIGHT))
+    # Decimals add up to the same sum in any order.
+    weights = counts.select("word", weight.cast("decimal(18,12)").alias("weight"))
+    words = addresses.select("host", "path", F.explode_outer("words").alias("word"))
+    total = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0)) + F.lit(log(block + 1) - log(allow + 1))
+    return words.join(weights, "word", "left").groupBy("host", "path").agg(total.alias("score"))
 
 
 def judge_pages(pages: DataFrame, rules: Iterable[Rule], id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -168,16 +166,9 @@ def judge_pages(pages: DataFrame, rules: Iterable[Rule], id_col: str = "page_id"
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"))
     rows = rows.select("page_id", host.alias("host"), path.alias("path"))
     shared_dir(pages.sparkSession)
-    split = segmenter(word_counts(pages, html_col))
-    judge = train(rows, split)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)
-            scores = pa.array([judge.score(split.words(h, p)) for h, p in pairs], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
-
-    scored = rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("score", DoubleType())])).withColumn("_rule", matching_rule(rules))
+    addresses = rows.select("host", "path").distinct().checkpoint()
+    scores = score(split_addresses(addresses, segmenter(pages, addresses, html_col)).checkpoint())
+    scored = rows.join(scores, ["host", "path"]).withColumn("_rule", matching_rule(rules))
     learned = F.when(F.col("score") > 0, "block").otherwise("allow")
     return scored.select(
         "page_id", "host", "path", F.col("_rule.prefix").alias("rule"), F.coalesce("_rule.verdict", learned).alias("verdict"), "score"

@@ -97,6 +97,21 @@ def test_addresses_are_judged_by_rules_then_words(spark):
     assert urls.judge_pages(frame.limit(0), rules).count() == 0
 
 
+def test_rare_words_of_addresses_count_however_many_there_are(spark):
+    r = random.Random(5)
+    many = sorted({"".join(r.choices("abcdefghij", k=9)) for _ in range(60_000)})
+    common = "".join(f"<p>{w} {w}" for w in many)
+    pages = [("http://warez.example.org/", common), ("http://quietgarden.example.org/", "quiet garden")]
+    pages += [(f"http://site{i}.example.org/{'/'.join(many[i::20])}", "") for i in range(20)]
+    pages += [(f"http://other{i}.example.org/{'/'.join(many[i::20])}", "") for i in range(20)]
+    frame = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    found = {x["page_id"]: x["verdict"] for x in urls.judge_pages(frame, []).collect()}
+    assert len(found) == len(pages) and found[0] == "block" and found[1] == "allow"
+    host, path = urls.host_and_path("url")
+    split = urls.segmenter(frame, frame.select(host.alias("host"), path.alias("path")))
+    assert split.split("quietgarden") == ("quiet", "garden")
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=1>Menu</a></nav>
 <div class="cookie-notice">We use cookies</div>%s<aside>More</aside><div id="comments"><p>First!</p></div>
 <form><p>Sign up</p></form><footer>&copy; us</footer></body>"""
