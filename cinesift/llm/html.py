@@ -3,7 +3,8 @@
 Every element of the page gets a density: its characters per tag, lowered the more of them are link
 text. The element whose children have the largest sum of densities holds the article. The lowest density
 on the way from it up to the body is the threshold: elements beside that way which reach it belong to the
-article too, others are left out. Inside an `article` or `main` element, all of that element is taken.
+article too, others are left out. Short blocks such as headlines have a low density, so inside an `article`
+or `main` element everything is taken as well that has no block of mostly link text, as lists of teasers do.
 
 Parts that name themselves as something else are removed first, so they neither count nor stay: menus,
 headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments.
@@ -93,13 +94,24 @@ class _Tree(HTMLParser):
         if not self.removed[self.open[-1]]:
             self.parts.append((self.open[-1], data))
 
+    def in_links(self) -> list[bool]:
+        out = [False] * len(self.tags)
+        for i in range(1, len(out)):
+            out[i] = self.tags[i] == "a" or out[self.parents[i]]
+        return out
+
+    def blocks(self) -> list[int]:
+        """For every element, the block that its text is part of."""
+        out = [0] * len(self.tags)
+        for i in range(1, len(out)):
+            out[i] = out[self.parents[i]] if self.tags[i] in INLINE else i
+        return out
+
 
 def _densities(tree: _Tree) -> list[float]:
     n = len(tree.tags)
     chars, links, tags, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
-    in_link = [False] * n
-    for i in range(1, n):
-        in_link[i] = tree.tags[i] == "a" or in_link[tree.parents[i]]
+    in_link = tree.in_links()
     for i, text in tree.parts:
         size = len(text.strip())
         chars[i] += size
@@ -121,25 +133,44 @@ def _densities(tree: _Tree) -> list[float]:
     return out
 
 
-def _chosen(tree: _Tree) -> list[int]:
-    """Roots of the subtrees that make up the article."""
+def _link_blocks(tree: _Tree, block: list[int]) -> tuple[list[bool], list[bool]]:
+    """Whether an element is a block of mostly link text, and whether it is or holds one."""
+    balance = [0] * len(block)
+    in_link = tree.in_links()
+    for i, text in tree.parts:
+        balance[block[i]] += len(text.strip()) * (1 if in_link[i] else -1)
+    own = [b > 0 for b in balance]
+    held = own[:]
+    for i in range(len(held) - 1, 0, -1):
+        held[tree.parents[i]] = held[tree.parents[i]] or held[i]
+    return own, held
+
+
+def _chosen(tree: _Tree, block: list[int]) -> tuple[list[int], set[int]]:
+    """Roots of the subtrees that make up the article, and elements of which only the text beside them does."""
     density = _densities(tree)
     sums = [0.0] * len(density)
     for i in range(1, len(density)):
         sums[tree.parents[i]] += density[i]
     best = max(range(len(sums)), key=sums.__getitem__)
     if not sums[best]:
-        return [0]
+        return [0], set()
     path = [best]
     while path[-1]:
         path.append(tree.parents[path[-1]])
-    for i in reversed(path):
-        if tree.tags[i] in _TEXT_WHOLE:
-            return [i]
     threshold = min(density[i] for i in path)
-    way = set(path)
-    beside = [i for i in range(1, len(density)) if i not in way and tree.parents[i] in way - {best} and density[i] >= threshold]
-    return [best, *beside]
+    above = set(path[1:])
+    way = {best} | above
+    beside = [i for i in range(1, len(density)) if i not in way and tree.parents[i] in above]
+    marked = set(path[1 : max((k for k, i in enumerate(path) if tree.tags[i] in _TEXT_WHOLE), default=0) + 1])
+    own, held = _link_blocks(tree, block) if marked else ([], [])
+    loose = {i for i in marked if not own[block[i]]}
+
+    def belongs(i: int) -> bool:
+        up = tree.parents[i]
+        return density[i] >= threshold or (up in loose if tree.tags[i] in INLINE else up in marked and not held[i])
+
+    return [best, *filter(belongs, beside)], loose
 
 
 def main_text(html: str | None) -> str:
@@ -148,17 +179,16 @@ def main_text(html: str | None) -> str:
     tree.feed(html or "")
     tree.close()
     inside = [False] * len(tree.tags)
-    for i in _chosen(tree):
+    block = tree.blocks()
+    roots, loose = _chosen(tree, block)
+    for i in roots:
         inside[i] = True
-    block = [0] * len(tree.tags)
     for i in range(1, len(tree.tags)):
-        up = tree.parents[i]
-        inside[i] = inside[i] or inside[up]
-        block[i] = block[up] if tree.tags[i] in INLINE else i
+        inside[i] = inside[i] or inside[tree.parents[i]]
     lines: list[list[str]] = []
     last = None
     for i, text in tree.parts:
-        if inside[i]:
+        if inside[i] or i in loose:
             if block[i] != last:
                 lines.append([])
                 last = block[i]

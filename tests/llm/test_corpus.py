@@ -124,6 +124,18 @@ def test_the_article_is_extracted_whole(wrap):
     assert html.main_text(PAGE % (wrap % BODY)) == LINES
 
 
+LONG = "".join(f"<p>Paragraph {i} of the story, with many words and no links.</p>" for i in range(5))
+STORY = [f"Paragraph {i} of the story, with many words and no links." for i in range(5)]
+TEASERS = "".join(f"<div><h3><a href=/{i}>Other story {i}</a></h3><p>It begins.</p></div>" for i in range(6))
+
+
+def test_an_article_in_two_elements_is_taken_without_teasers():
+    assert html.main_text(f"<div><article><h1>A</h1>{LONG}</article><article>{LONG}</article></div>").split("\n") == ["A", *STORY, *STORY]
+    assert html.main_text(f"<main><a href=/1>One</a> <a href=/2>Two</a><div>{LONG}</div></main>").split("\n") == STORY
+    page = f"<main><h1>A</h1>By <a href=/me>me</a> today<div>{LONG}</div><section><p>The <a href=/e>end</a> is near.</section><div>{TEASERS}</div></main>"
+    assert html.main_text(page).split("\n") == ["A", "By me today", *STORY, "The end is near."]
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + "deep text" + "</div>" * 20_000
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "plain & simple"), (4, deep), (5, "<p"), (6, "<nav>x</nav>")], "page_id long, html string")
