@@ -7,7 +7,9 @@ article too, others are left out. Short blocks such as headlines have a low dens
 or `main` element everything is taken as well that has no block of mostly link text, as lists of teasers do.
 
 Parts that name themselves as something else are removed first, so they neither count nor stay: menus,
-headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments.
+headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments. Names in class, id
+or role may also speak of a part inside, as in `has-sidebar`. So they do not remove what surrounds the page's
+longest `article` (or `main`, or body, if there is none), nor what holds most of the text in it.
 
 Null and empty pages, and pages without text, give an empty text. Unclosed tags end where their parent
 does; markup of any depth is read without recursion.
@@ -53,7 +55,7 @@ class _Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.removed, self.parts = ["body"], [0], [False], []
+        self.tags, self.parents, self.removed, self.labelled, self.parts = ["body"], [0], [False], [False], []
         self.open = [0]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -65,12 +67,14 @@ class _Tree(HTMLParser):
             self._end(_ENDS[tag], _FENCES)
         top = self.open[-1]
         gone = self.removed[top] or tag in REMOVED
+        labelled = False
         if not gone and attrs and tag not in _TEXT_WHOLE:
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            gone = bool(named) and not _LABELS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
+            labelled = bool(named) and not _LABELS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
         self.tags.append(tag)
         self.parents.append(top)
         self.removed.append(gone)
+        self.labelled.append(labelled)
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
         elif tag == "br":
@@ -107,6 +111,38 @@ class _Tree(HTMLParser):
             out[i] = out[self.parents[i]] if self.tags[i] in INLINE else i
         return out
 
+    def remove_labelled(self) -> None:
+        """Remove the elements whose labels say that they are not the article, and all inside them."""
+        if True not in self.labelled:
+            return
+        n = len(self.tags)
+        own, in_link = [0] * n, self.in_links()
+        for i, text in self.parts:
+            own[i] += 0 if in_link[i] else len(text.strip())
+        size = own[:]
+        for i in range(n - 1, 0, -1):
+            size[self.parents[i]] += size[i]
+        core = 0
+        for tag in ("main", "article"):
+            core = max((i for i in range(n) if self.tags[i] == tag and size[i]), key=size.__getitem__, default=core)
+        around = {core}
+        at = core
+        while at:
+            at = self.parents[at]
+            around.add(at)
+        within = [i == core for i in range(n)]
+        for i in range(1, n):
+            within[i] = within[i] or within[self.parents[i]]
+        # Text in parts that are removed themselves does not speak for what surrounds them.
+        for i in range(n - 1, 0, -1):
+            if self.labelled[i] and i not in around and not (within[i] and 2 * own[i] > size[core]):
+                self.removed[i] = True
+            else:
+                own[self.parents[i]] += own[i]
+        for i in range(1, n):
+            self.removed[i] = self.removed[i] or self.removed[self.parents[i]]
+        self.parts = [(i, text) for i, text in self.parts if not self.removed[i]]
+
 
 def _densities(tree: _Tree) -> list[float]:
     n = len(tree.tags)
@@ -178,6 +214,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    tree.remove_labelled()
     inside = [False] * len(tree.tags)
     block = tree.blocks()
     roots, loose = _chosen(tree, block)

@@ -136,6 +136,19 @@ def test_an_article_in_two_elements_is_taken_without_teasers():
     assert html.main_text(page).split("\n") == ["A", "By me today", *STORY, "The end is near."]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content-sidebar-wrap"><main>%s</main><div class="sidebar"><p>Side</p></div></div>',
+        '<div class="has-sidebar"><div>%s</div><div class="sidebar"><p>Side</p></div></div>',
+        '<main><div class="has-sidebar"><article>%s</article></div></main>',
+        "<article>%s</article><div id=comments>" + "<div class=comment><article class=comment-body><p>I liked this story a lot, thank you.</article></div>" * 20 + "</div>",
+    ],
+)
+def test_labels_of_wrappers_do_not_remove_the_article(page):
+    assert html.main_text(page % LONG).split("\n") == STORY
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + "deep text" + "</div>" * 20_000
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "plain & simple"), (4, deep), (5, "<p"), (6, "<nav>x</nav>")], "page_id long, html string")
