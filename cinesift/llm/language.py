@@ -6,7 +6,8 @@ largest answer in the window, and a softmax layer turns these into language prob
 probabilities of a text are the mean over all its windows, from the first byte to the last.
 
 The network is trained in numpy on at most `SAMPLE_PER_LANGUAGE` labelled texts of each language, chosen
-by a hash of their ids, and three windows of each, `MOST_WINDOWS` in all. Training has a fixed seed.
+by a hash of their ids, and three windows of each. With many languages each gives fewer texts, at least one,
+so that there are about `MOST_WINDOWS` windows. Training has a fixed seed.
 
 Null texts and texts without letters get `und` with score 0. Without any labelled text nothing can be
 learned: texts with letters then get a null prediction.
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinesift.config import shared_dir
 from cinesift.llm.words import in_pieces
 
 SAMPLE_PER_LANGUAGE = 600
@@ -151,8 +153,12 @@ def train_on(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     for keys in (["lang", "share"], ["lang"]):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("rank"))
         ranks = ranks.withColumn("n", place).where(F.col("n") <= SAMPLE_PER_LANGUAGE)
+    shared_dir(labelled.sparkSession)
+    ranks = ranks.checkpoint()
+    languages = max(ranks.select("lang").distinct().count(), 1)
     last = (
-        ranks.groupBy("lang")
+        ranks.where(F.col("n") <= max(MOST_WINDOWS // WINDOWS_PER_TEXT // languages, 1))
+        .groupBy("lang")
         .agg(F.max("rank").alias("last"))
     )
     start = lambda i: F.pmod(F.xxhash64(F.col("rank"), F.lit(i)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
@@ -162,7 +168,7 @@ def train_on(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .where("rank <= last")
         .select("lang", "rank", F.explode(F.array(*[F.substring("text", start(i), WINDOW) for i in range(WINDOWS_PER_TEXT)])).alias("text"))
         .orderBy("rank", "lang", "text")
-        .limit(MOST_WINDOWS)
+        .limit(max(MOST_WINDOWS, WINDOWS_PER_TEXT * languages))
         .collect()
     )
     return train([r["text"] for r in picked], [r["lang"] for r in picked]) if picked else None

@@ -105,6 +105,13 @@ def test_near_duplicate_rows(spark):
     assert simhash.fingerprint("One TWO three") == simhash.fingerprint("one two\nthree") != 0 == simhash.fingerprint(None)
 
 
+def test_rare_languages_keep_examples_among_many(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_WINDOWS", 30)
+    names = ["common"] * 400 + ["rare1", "rare2", "rare3"]
+    docs = frame(spark, [(i, f"text in {a}", a, None, "", 0) for i, a in enumerate(names)])
+    assert language.train_on(docs).languages == ["common", "rare1", "rare2", "rare3"]
+
+
 def test_language_of_unseen_texts(spark):
     r = random.Random(5)
     alphabets = {"aa": "abcdefgh", "bb": "ijklmnop", "cc": "éèàçùâêî"}
