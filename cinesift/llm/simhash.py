@@ -37,7 +37,7 @@ from cinesift.llm.words import in_pieces
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 _BLOCKS = (11, 11, 11, 11, 10, 10)
-_UNNAMED = -(1 << 62)
+_UNNAMED = 1 << 62  # keys of rows without an id start here, above all ids
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -53,8 +53,8 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def document_key(id_col: str, text_col: str) -> Column:
-    """The id, or for rows without one a large negative number made from the text."""
-    by_text = F.lit(_UNNAMED) - F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1))
+    """The id, or for rows without one a number above all ids made from the text."""
+    by_text = F.lit(_UNNAMED) + F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1))
     return F.coalesce(F.col(id_col).cast("long"), by_text)
 
 
@@ -130,7 +130,7 @@ def near_duplicates(
 
 def as_id(key: str) -> Column:
     """A key as the id it stands for; null for rows that had none."""
-    return F.when(F.col(key) > _UNNAMED, F.col(key))
+    return F.when(F.col(key) < _UNNAMED, F.col(key))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

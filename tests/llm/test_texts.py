@@ -105,6 +105,13 @@ def test_near_duplicate_rows(spark):
     assert simhash.fingerprint("One TWO three") == simhash.fingerprint("one two\nthree") != 0 == simhash.fingerprint(None)
 
 
+def test_a_row_without_id_does_not_name_its_group(spark):
+    docs = frame(spark, [(i, "the same text for all", None, None, "", 0) for i in (7, None, 3)])
+    groups = simhash.near_duplicates(docs).select(simhash.as_id("key").alias("id"), simhash.as_id("component").alias("group"))
+    assert {tuple(r) for r in groups.collect()} == {(7, 3), (None, 3), (3, 3)}
+    assert [r["doc_id"] for r in simhash.keep_one_of_each(docs).collect()] == [3]
+
+
 def test_rare_languages_keep_examples_among_many(spark, monkeypatch):
     monkeypatch.setattr(language, "MOST_WINDOWS", 30)
     names = ["common"] * 400 + ["rare1", "rare2", "rare3"]
