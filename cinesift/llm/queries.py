@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.config import scratch_path
-from cinesift.llm import fingerprints, html, language, leaks, mixing, sharding, simhash, spans, tokens, urls
+from cinesift.llm import (
+    alignment, fingerprints, html, language, leaks, mixing, resampling, secrets, sharding, simhash, spans, tokens, urls,
+)
 
 PAGE_RULES = (
     urls.Rule("allow", "com/"),
@@ -17,7 +19,9 @@ PAGE_RULES = (
     urls.Rule("block", "net/es/"),
     urls.Rule("block", "net/fr/"),
 )
-TOKENIZER = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
+# Files in the folder that TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +107,21 @@ def written_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
     path = scratch_path(spark, "tokens")
     tokens.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return tokens.read_tokens(spark, path)
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that looks most like the benchmark, and the scores of all."""
+    ranked = resampling.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"), {"doc_id": F.col("doc_id")})
+    return secrets.summarize(found, "doc_id")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER)]
+    return alignment.align_documents(_table(spark, folder, "documents"), *files, {"doc_id": F.col("doc_id")})
