@@ -28,17 +28,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinesift.config import scratch_path
-from cinesift.llm.known import Known, Runs
-from cinesift.llm.words import in_pieces
+from cinesift.llm.known import Known, Runs, bytes_of_characters
+from cinesift.llm.words import by_size
 
 BLOCK_PAIRS = 1 << 21
-_SLICE_BYTES = 1 << 20
 _ID_BITS = 20  # of a token id
 
 _BLANK = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
@@ -96,10 +94,7 @@ class Aligner(Known):
         self.a = Tokenizer.from_file(a_path)
         self.a.encode_special_tokens = True  # their names in a text are plain text
         self.b = SentencePieceProcessor(model_file=b_path)
-        # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [i for i in range(256) if i not in printable]
-        byte_of = {chr(i): i for i in printable} | {chr(256 + k): i for k, i in enumerate(others)}
+        byte_of = bytes_of_characters()
         names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
         self.a_bytes = [bytes(byte_of[c] for c in n) if all(c in byte_of for c in n) else n.encode() for n in names]
         self.b_bytes = [
@@ -166,24 +161,13 @@ def _aligner(a_path: str, b_path: str) -> Aligner:
     return _aligners[a_path, b_path]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about `_SLICE_BYTES` of text, or one longer text."""
-    for batch in in_pieces(batches):
-        first, size = 0, 0
-        for i, n in enumerate(pc.binary_length(batch.column(text_col)).to_pylist(), 1):
-            size += n
-            if size >= _SLICE_BYTES or i == batch.num_rows:
-                yield batch.slice(first, i - first)
-                first, size = i, 0
-
-
 def align_texts(texts: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """Measures and links of each row of `text` and `copies`, dealt to blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_path, b_path)
         block, held = TaskContext.get().partitionId() << 32, 0
-        for batch in _pieces(batches, "text"):
+        for batch in by_size(batches, "text"):
             found = aligner.measure(batch.column("text").to_pylist())
             own = [pa.array(np.full(batch.num_rows, block)), batch.column("text_md5"), batch.column("copies")]
             yield pa.RecordBatch.from_arrays([*own, *found.columns], names=["block", "text_md5", "copies", *found.schema.names])

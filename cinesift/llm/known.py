@@ -1,4 +1,4 @@
-"""Remember answers for common keys, such as words, in bounded memory."""
+"""Remember the tokens of common words in bounded memory."""
 
 from __future__ import annotations
 
@@ -31,8 +31,8 @@ class Known:
     def held(self) -> int:
         return 0
 
-    def find(self, keys: Sequence) -> np.ndarray:
-        """The place of each key; valid until the next call."""
+    def find(self, keys: Sequence, times: np.ndarray | None = None) -> np.ndarray:
+        """The place of each key; valid until the next call. `times` says how often each key counts as used."""
         new = set(keys).difference(self.places)
         if new and (len(self.places) + len(new) > MOST_KEYS or self.held() > MOST_HELD):
             self._forget()
@@ -43,7 +43,7 @@ class Known:
             self.places.update(zip(fresh, range(len(self.places), len(self.places) + len(fresh)), strict=True))
             self.uses = np.concatenate([self.uses, np.zeros(len(fresh), dtype=np.int64)])
         at = np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))
-        self.uses += np.bincount(at, minlength=len(self.uses))
+        self.uses += np.bincount(at, times, len(self.uses)).astype(np.int64)
         return at
 
     def _forget(self) -> None:
@@ -82,3 +82,11 @@ class Runs:
 
     def at(self, places: np.ndarray) -> np.ndarray:
         return gather(self.flat, self.starts[places], self.sizes[places])
+
+
+def bytes_of_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable bytes are written as
+    themselves, the others as the characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [i for i in range(256) if i not in printable]
+    return {chr(i): i for i in printable} | {chr(256 + k): i for k, i in enumerate(others)}

@@ -22,117 +22,96 @@ Null and empty texts are a lone end id. Null ids come first; rows that repeat an
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinesift.llm.known import bytes_of_characters, gather
 from cinesift.llm.ranges import id_cuts, range_of, shuffle_parts
+from cinesift.llm.words import SLICE_BYTES, by_size
 
 END = 1
 BLOCK_TOKENS = 1 << 20
 ROUND_PAIRS = 4096
 LEAST_REPEATS = 8
 LEAST_GAIN = 0.01
-KNOWN_WORDS = 1_000_000  # words kept with their ids in each Python process
-_BINS = 1 << 20
-_MARKS = ".,"
+_BIN_BITS = 20
 _SCHEMA = (
     "part int, block int, before long, doc_ids array<bigint>, n_tokens array<bigint>, ends array<bigint>,"
     " alphabet int, rules binary, lengths binary, symbols binary"
 )
 
 
-class _Memo(dict):
-    """Answers of a function, worked out once each."""
-
-    def __init__(self, function: Callable[[str], list[int]]) -> None:
-        self.function = function
-
-    def __missing__(self, key: str) -> list[int]:
-        self[key] = value = self.function(key)
-        return value
+# Words of printable Latin-1 characters, and the parts that the tokenizer encodes alone, in lower case.
+_LATIN = "^[!-~¡-ÿ]+$"
+_PART = "('s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9¹²³¼-¾]|[^ a-z0-9ªµºß-öø-ÿ¹²³¼-¾]+)"
+_PART_END = "\0"
 
 
 class Encoder:
-    """Encodes texts with a tokenizer that drops white space, so that every word is encoded only once.
+    """Encodes texts with a tokenizer that drops white space, so that each different word of a batch is encoded once.
 
-    A word of Latin letters followed by marks is looked up as its letters in lower case and its marks,
-    if the tokenizer itself ignores case and splits there.
+    Words of Latin characters are cut into parts here and merged by `tiktoken` with the same vocabulary, where
+    a zero byte stands for the end of a part. Others go through the tokenizer itself.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.alphabet = self.tokenizer.get_vocab_size()
-        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        bytes_of = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.as_bytes = {c: bytes_of(chr(c))[0][0] for c in range(33, 256) if chr(c).isalpha()}
-        self.marks = _Memo(ids)
-        if ids("Überall, ça.\n d") != [i for p in ("überall", ",", "ça", ".", "d") for i in (self._letters(p) if p.isalpha() else ids(p))]:
-            raise ValueError("the tokenizer must work on bytes, ignore case and white space, and keep marks apart")
-        self._reset()
-
-    def _reset(self) -> None:
-        self.index: dict[bytes, int] = {}
-        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _letters(self, text: str) -> list[int]:
-        """Ids of a word of lower-case Latin letters, straight from the tokenizer's model."""
-        return [t.id for t in self.tokenizer.model.tokenize(text.translate(self.as_bytes))]
-
-    def _learn(self, words: set[bytes]) -> None:
-        lists: dict[bytes, list[int]] = {}
-        others = []
-        for raw in words:
-            word = raw.decode()
-            letters = word.rstrip(_MARKS)
-            if letters.isalpha() and max(letters) <= "\xff":
-                known = self.index.get(low := letters.lower().encode())
-                own = self._letters(low.decode()) if known is None else self._of(known)
-                lists[raw] = own + self.marks[word[len(letters) :]] if letters != word else own
-            else:
-                others.append(raw)
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
-        lists.update(zip(others, (e.ids for e in found), strict=True))
-        sizes = np.array([len(x) for x in lists.values()], dtype=np.int64)
-        self.index.update(zip(lists, range(len(self.index), len(self.index) + len(lists)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists.values()), np.uint32, int(sizes.sum()))])
-
-    def _of(self, known: int) -> list[int]:
-        start = self.starts[known]
-        return self.ids[start : start + self.sizes[known]].tolist()
-
-    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        byte_of, suffix = bytes_of_characters(), self.tokenizer.model.end_of_word_suffix or ""
+        ranks = {}
+        for name, i in self.tokenizer.get_vocab(with_added_tokens=True).items():
+            letters = name.removesuffix(suffix)
+            # A whole word that its own merges do not lead to is never used.
+            if letters and all(c in byte_of for c in letters) and (letters == name or len(self.tokenizer.model.tokenize(letters)) == 1):
+                ranks[bytes(byte_of[c] for c in letters) + _PART_END.encode() * (letters != name)] = i
+        self.merges = Encoding("words", pat_str="[^\\x00 ]*\\x00| ", mergeable_ranks=ranks, special_tokens={})
+        self.blank = ranks[b" "]
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "$^"
+        probe = "Überall, ça's (1½) ITS!? x'll.\n d"
+        if self.encode(pa.array([probe]))[0].tolist()[:-1] != self.tokenizer.encode(probe, add_special_tokens=False).ids:
+            raise ValueError("the tokenizer must work on bytes, mark word ends, ignore case and white space, and keep marks apart")
+
+    def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of Latin words in a row, and how many belong to each."""
+        spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
+        parts = pc.replace_substring_regex(pc.utf8_lower(spaced), _PART, rf"\1{_PART_END}")
+        ids = np.array(self.merges.encode_ordinary(f"{parts[0]} "), dtype=np.uint32)
+        ends = np.flatnonzero(ids == self.blank)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1)[: len(words)] - 1
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of ids: all ids, and where those of each word start and how many they are."""
+        latin = pc.and_not(pc.match_substring_regex(words, _LATIN), pc.match_substring_regex(words, self.special))
+        own, own_sizes = self._merge(words.filter(latin))
+        others = words.filter(pc.invert(latin)).to_numpy(zero_copy_only=False).tolist()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        sizes = np.concatenate([own_sizes, np.fromiter(map(len, found), np.int64, len(found))])
+        order = np.argsort(~latin.to_numpy(zero_copy_only=False), kind="stable")
+        runs = np.zeros((2, len(words)), dtype=np.int64)
+        runs[:, order] = np.cumsum(sizes) - sizes, sizes
+        return np.concatenate([own, np.fromiter(chain.from_iterable(found), np.uint32)]), *runs
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, an end id after each, and how many belong to each."""
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        words = list(chain.from_iterable(split))
-        new = set(words).difference(self.index)
-        if new:
-            if len(self.index) + len(new) > KNOWN_WORDS:
-                self._reset()
-                new = set(words)
-            self._learn(new)
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        ids = gather(self.ids, self.starts[at], self.sizes[at])
-        edges = np.cumsum([0, *map(len, split)])
-        ends = np.concatenate([[0], np.cumsum(self.sizes[at])])[edges[1:]]
-        return np.insert(ids, ends, END), np.diff(ends, prepend=0) + 1
-
-
-def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The runs `flat[start:start + size]`, one after the other."""
-    shift = starts - (np.cumsum(sizes) - sizes)
-    return flat[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        flat, starts, sizes = self.encode_words(words.dictionary)
+        at = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])[np.cumsum(split.value_lengths().to_numpy())]
+        return np.insert(gather(flat, starts[at], sizes[at]), ends, END), np.diff(ends, prepend=0) + 1
 
 
 class Grammar(NamedTuple):
@@ -148,29 +127,40 @@ def compress(ids: np.ndarray, alphabet: int) -> Grammar:
     seq = ids.astype(np.uint32)
     rules = np.zeros((0, 2), np.uint32)
     while len(rules) < most and len(seq) > 1:
-        pairs = seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:]
-        bins = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-        counts = np.bincount(bins, minlength=_BINS)
-        least = max(LEAST_REPEATS, int(np.partition(counts, -ROUND_PAIRS)[-ROUND_PAIRS]))
-        at = np.flatnonzero((counts[bins] >= least) & (seq[:-1] != END) & (seq[1:] != END))
-        kinds, which, seen = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        order = np.argsort(-seen, kind="stable")[: min(ROUND_PAIRS, most - len(rules))]
-        order = order[seen[order] >= LEAST_REPEATS]
-        number = np.full(len(kinds), -1)
-        number[order] = np.arange(len(order))
-        at, which = at[number[which] >= 0], number[which][number[which] >= 0]
+        left, right = seq[:-1], seq[1:]
+        bins = ((left * np.uint32(0x9E3779B1) ^ right) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - _BIN_BITS)
+        ends = np.flatnonzero(seq == END)
+        bins[ends[ends < len(bins)]] = bins[ends[ends > 0] - 1] = 1 << _BIN_BITS  # a bin of its own, never replaced
+        counts = np.bincount(bins, minlength=(1 << _BIN_BITS) + 1)
+        counts[-1] = 0
+        room = min(ROUND_PAIRS, most - len(rules))
+        top = np.flatnonzero(counts >= LEAST_REPEATS)
+        if len(top) > room:
+            top = top[np.argpartition(counts[top], -room)[-room:]]
+        number = np.full(len(counts), -1, np.int32)
+        number[top] = np.arange(len(top))
+        which = number[bins]
+        at = np.flatnonzero(which >= 0)
+        which = which[at]
+        # Pairs that share a bin: the first of them is replaced now.
+        first = np.zeros(len(top), np.int64)
+        first[which[::-1]] = at[::-1]
+        kinds = np.stack([left[first], right[first]], axis=1)
+        same = (left[at] == kinds[which, 0]) & (right[at] == kinds[which, 1])
+        same &= np.bincount(which[same], minlength=len(top))[which] >= LEAST_REPEATS
+        at, which = at[same], which[same]
         # Of overlapping pairs, every other one is replaced, from the left.
         fresh = np.diff(at, prepend=-2) != 1
         odd = (np.arange(len(at)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]) % 2 == 1 if len(at) else fresh
         at, which = at[~odd], which[~odd]
-        if len(at) < LEAST_GAIN * len(seq):
+        if len(at) < max(LEAST_GAIN * len(seq), 1):
             break
-        seq[at] = alphabet + len(rules) + which
+        used = np.bincount(which, minlength=len(top)) > 0
+        seq[at] = alphabet + len(rules) + (np.cumsum(used) - 1)[which]
         keep = np.ones(len(seq), bool)
         keep[at + 1] = False
         seq = seq[keep]
-        new = np.stack([kinds[order] >> np.uint64(32), kinds[order] & np.uint64(0xFFFFFFFF)], axis=1)
-        rules = np.concatenate([rules, new.astype(np.uint32)])
+        rules = np.concatenate([rules, kinds[used]])
     narrow = np.uint16 if alphabet + len(rules) <= 1 << 16 else np.uint32
     return Grammar(alphabet, rules, _expansions(alphabet, rules)[2], seq.astype(narrow))
 
@@ -244,19 +234,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
             row = _pack(part, block, before, ids, np.concatenate(sizes), np.concatenate(tokens), encoder.alphabet)
             return pa.RecordBatch.from_arrays([pa.array([row[n]], kinds[n]) for n in names], names=names)
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                some = batch.slice(at, 200)
-                part = some.column("part")[0].as_py()
-                new, own = encoder.encode(some.column("text").to_pylist())
-                ids += some.column("doc_id").to_pylist()
-                sizes.append(own)
-                tokens.append(new)
-                held += len(new)
-                if held >= BLOCK_TOKENS:
-                    yield flush()
-                    block, before = block + 1, before + held
-                    ids, sizes, tokens, held = [], [], [], 0
+        for batch in by_size(batches, "text", 4 * SLICE_BYTES):
+            part = batch.column("part")[0].as_py()
+            new, own = encoder.encode(batch.column("text"))
+            ids += batch.column("doc_id").to_pylist()
+            sizes.append(own)
+            tokens.append(new)
+            held += len(new)
+            if held >= BLOCK_TOKENS:
+                yield flush()
+                block, before = block + 1, before + held
+                ids, sizes, tokens, held = [], [], [], 0
         if held:
             yield flush()
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
@@ -79,6 +80,18 @@ def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa
             yield batch.slice(first, rows)
 
 
+def by_size(batches: Iterator[pa.RecordBatch], text_col: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of at most `size` bytes of text, or one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy().astype(np.int64))
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            last = max(int(np.searchsorted(ends, before + size, "right")), first + 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def slices(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
     """Cut a batch into runs of about `SLICE_BYTES`, with the position of each run; null is empty."""
     first, size, run = 0, 0, []
