@@ -7,13 +7,16 @@ around it is aligned with the whole item, word by word (Smith-Waterman: +1 for a
 missing or additional word). The score is the share of the item's words that the best alignment keeps
 after these costs; from `MIN_SCORE` on the document counts as contaminated.
 
-Case and ASCII punctuation do not matter. Items of fewer than `MIN_WORDS` words say too little to be
-recognised and are not searched for. Null and empty texts contain nothing. Every document is searched for
-every item; items are taken in blocks of bounded size, each with one pass over the documents.
+Items of fewer than `MIN_WORDS` words are found by their exact words, if these are rare as a whole; a common
+word or two says too little. Case and ASCII punctuation do not matter. In scripts written without blanks every
+character is a word. Null and empty texts contain nothing, and repeated rows are searched one by one. Every
+document is searched for every item; items are taken in blocks of bounded size, each with one pass over the
+documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import Any, NamedTuple
@@ -31,23 +34,29 @@ MIN_WORDS = 6
 MIN_SCORE = 0.5
 BLOCK_CHARS = 50_000_000  # of items searched for in one pass
 
+# Han, kana, Thai, Lao, Khmer and Burmese characters, written without blanks between words.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 _PLAIN = bytes(
     32 if 33 <= c <= 47 or 58 <= c <= 64 or 91 <= c <= 96 or 123 <= c <= 126 else c for c in range(256)
 )
 
 
 class Items(NamedTuple):
-    """Test items and where their seeds lie. Seeds of equal hash are neighbours in the sorted arrays."""
+    """Test items and where their seeds lie. Seeds of equal hash are neighbours in the sorted arrays.
+
+    `short` has the items found by their exact words: their hashes and numbers, by number of words."""
 
     ids: list[Any]
     words: list[np.ndarray]
     seeds: np.ndarray
     item_of: np.ndarray
     place_of: np.ndarray
+    short: dict[int, list[tuple[int, int]]]
 
 
-def _lowered(texts: pa.Array) -> list[str]:
-    return [(t or "").lower() for t in texts.to_pylist()]
+def _lowered(texts: list[str | None]) -> list[str]:
+    low = [(t or "").lower() for t in texts]
+    return [_UNSPACED.sub(r" \1 ", t) if _UNSPACED.search(t) else t for t in low]
 
 
 def _plain_words(texts: list[bytes]) -> Words:
@@ -64,7 +73,7 @@ def word_rates(docs: DataFrame, known: np.ndarray, text_col: str = "text") -> np
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(known) + 1, dtype=np.int64)
         for batch in in_pieces(batches):
-            for _, texts in slices(_lowered(batch.column(0))):
+            for _, texts in slices(_lowered(batch.column(0).to_pylist())):
                 found = _plain_words(texts).hashes
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 at[known[at] != found] = len(known)
@@ -80,16 +89,21 @@ def word_rates(docs: DataFrame, known: np.ndarray, text_col: str = "text") -> np
 
 
 def _with_seeds(ids: list[Any], words: list[np.ndarray], known: np.ndarray, rates: np.ndarray) -> Items:
-    seeds, items, places = [], [], []
+    nothing = np.zeros(0, dtype=np.int64)
+    seeds, items, places, short = [nothing.astype(np.uint64)], [nothing], [nothing], defaultdict(list)
     for i, own in enumerate(words):
         chance = np.log(rates[np.searchsorted(known, own)])
+        if len(own) < MIN_WORDS:
+            if chance.sum() <= np.log(RARE):
+                short[len(own)].append((int(rolling(own, len(own))[0]), i))
+            continue
         chance = np.convolve(chance, np.ones(SEED_WORDS), "valid")
         rare = np.flatnonzero(chance <= max(np.log(RARE), np.quantile(chance, 0.25)))
         seeds.append(rolling(own, SEED_WORDS)[rare])
         items.append(np.full(len(rare), i))
         places.append(rare)
     order = np.argsort(np.concatenate(seeds), kind="stable")
-    return Items(ids, words, *(np.concatenate(x)[order] for x in (seeds, items, places)))
+    return Items(ids, words, *(np.concatenate(x)[order] for x in (seeds, items, places)), dict(short))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -109,8 +123,22 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _search_short(items: Items, words: np.ndarray) -> list[tuple[int, float, int]]:
+    found = []
+    for n, wanted in items.short.items():
+        hashes = np.array([h for h, _ in wanted], dtype=np.uint64)
+        grams = rolling(words, n)
+        hits = np.flatnonzero(np.isin(grams, hashes))
+        first = dict(zip(grams[hits][::-1].tolist(), hits[::-1].tolist(), strict=True))
+        found += [(i, 1.0, first[h] + n) for h, i in wanted if h in first]
+    return found
+
+
 def search(items: Items, words: np.ndarray) -> list[tuple[int, float, int]]:
     """Items found in one text: number, score, and the word after the passage. One entry per item."""
+    found = _search_short(items, words)
+    if not len(items.seeds):
+        return found
     grams = rolling(words, SEED_WORDS)
     low = np.searchsorted(items.seeds, grams)
     hits = np.flatnonzero(items.seeds[np.minimum(low, len(items.seeds) - 1)] == grams)
@@ -120,7 +148,6 @@ def search(items: Items, words: np.ndarray) -> list[tuple[int, float, int]]:
         while k < len(items.seeds) and items.seeds[k] == grams[at]:
             starts[int(items.item_of[k])].add(at - int(items.place_of[k]))
             k += 1
-    found = []
     for i, offsets in sorted(starts.items()):
         item = items.words[i]
         slack = len(item) // 4 + 4
@@ -145,12 +172,11 @@ def item_blocks(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col:
     rows = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
     for block in range(n):
         part = rows.where(F.pmod(F.xxhash64("text"), F.lit(n)) == block).dropDuplicates().orderBy("id", "text").collect()
-        words = _split(_plain_words([(r["text"] or "").lower().encode("utf-8", "replace") for r in part])) if part else []
-        long_enough = [i for i, own in enumerate(words) if len(own) >= MIN_WORDS]
-        if long_enough:
-            words = [words[i] for i in long_enough]
-            known = np.unique(np.concatenate(words))
-            yield _with_seeds([part[i]["id"] for i in long_enough], words, known, word_rates(docs, known, text_col))
+        texts = [t.encode("utf-8", "replace") for t in _lowered([r["text"] for r in part])]
+        worded = [(r["id"], own) for r, own in zip(part, _split(_plain_words(texts)) if part else [], strict=True) if len(own)]
+        if worded:
+            known = np.unique(np.concatenate([own for _, own in worded]))
+            yield _with_seeds([i for i, _ in worded], [own for _, own in worded], known, word_rates(docs, known, text_col))
 
 
 def find_leaks(
@@ -174,7 +200,7 @@ def find_leaks(
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items = shared.value
             for batch in in_pieces(batches):
-                for first, texts in slices(_lowered(batch.column("text"))):
+                for first, texts in slices(_lowered(batch.column("text").to_pylist())):
                     found = [(first + i, *hit) for i, own in enumerate(_split(_plain_words(texts))) for hit in search(items, own)]
                     if found:
                         at, item, score, end = zip(*found, strict=True)
@@ -201,7 +227,7 @@ def remove_leaks(
             for batch in in_pieces(batches):
                 clean = [
                     not search(shared.value, own)
-                    for _, texts in slices(_lowered(batch.column(text_at)))
+                    for _, texts in slices(_lowered(batch.column(text_at).to_pylist()))
                     for own in _split(_plain_words(texts))
                 ]
                 yield batch.filter(pa.array(clean, pa.bool_()))
