@@ -107,7 +107,7 @@ def near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """Per row of `docs`: `key` (see `document_key`), `bits` (the fingerprint) and `component`, the
+    """Per row of `docs`: `key` (see `document_key`), `text_hash`, `bits` (the fingerprint) and `component`, the
     smallest key reachable over links."""
     if max_bits not in (2, 3):
         raise ValueError("the distance is two or three bits")
@@ -116,16 +116,16 @@ def near_duplicates(
         for batch in in_pieces(batches):
             found = [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
             bits = pa.array(np.array(found, dtype=np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), bits], names=["key", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("text_hash"), bits], names=["key", "text_hash", "bits"])
 
     shared_dir(docs.sparkSession)
-    rows = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    rows = rows.mapInArrow(run, "key long, bits long").checkpoint()
+    rows = docs.select(document_key(id_col, text_col).alias("key"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    rows = rows.mapInArrow(run, "key long, text_hash long, bits long").checkpoint()
     prints = rows.groupBy("bits").agg(F.min("key").alias("doc"))
     roots = components(_links(_with_neighbours(prints), max_bits))
     found = prints.join(roots, prints["doc"] == roots["id"], "left")
     found = found.select("bits", F.coalesce("root", "doc").alias("component"))
-    return rows.join(found, "bits").select("key", "bits", "component")
+    return rows.join(found, "bits").select("key", "text_hash", "bits", "component")
 
 
 def as_id(key: str) -> Column:
@@ -134,7 +134,9 @@ def as_id(key: str) -> Column:
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` without near-duplicates: of each group the one with the smallest id stays."""
-    first = near_duplicates(docs, id_col, text_col).where("key = component").select("key")
-    named = docs.select(F.struct("*").alias("row"), document_key(id_col, text_col).alias("key"))
-    return named.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    """The rows of `docs` without near-duplicates: of each group the one with the smallest id stays.
+
+    Rows that repeat an id with another text are documents of their own."""
+    first = near_duplicates(docs, id_col, text_col).where("key = component").select("key", "text_hash")
+    named = docs.select(F.struct("*").alias("row"), document_key(id_col, text_col).alias("key"), F.xxhash64(text_col).alias("text_hash"))
+    return named.join(first, ["key", "text_hash"], "left_semi").dropDuplicates(["key", "text_hash"]).select("row.*")

@@ -8,7 +8,7 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
-from cinesift.llm import html, leaks, mixing, sharding, urls
+from cinesift.llm import html, leaks, mixing, sharding, simhash, urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, size int"
 
@@ -36,6 +36,26 @@ def test_leaks_are_found_also_when_edited(spark):
     assert leaks.find_leaks(docs.limit(0), tests).count() == 0
 
 
+def test_short_items_are_found_by_their_exact_words(spark):
+    r = random.Random(6)
+    chinese = "法国的首都是哪座城市"
+    clean = [" ".join(words(r, 200)) for _ in range(40)] + ["the of " * 300, "今天天气很好我们去公园散步吧"]
+    docs = clean + [f"{clean[0]} Which zebra, quickly! sang {clean[1]}", f"{clean[2]}{chinese}{clean[3]}", f"好{chinese[:4]}吗"]
+    items = ["which zebra quickly sang", chinese, chinese[:4], "the of", "", None, "which zebra sang quickly"]
+    frame = spark.createDataFrame([(i, t, None, None, "", 0) for i, t in enumerate(docs)], SCHEMA)
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    n = len(clean)
+    assert {(x["doc_id"], x["item_id"]) for x in leaks.find_leaks(frame, tests).collect()} == {(n, 0), (n + 1, 1), (n + 1, 2), (n + 2, 2)}
+    assert leaks.remove_leaks(frame, tests).count() == n
+
+
+def test_a_repeated_id_does_not_lose_another_text(spark):
+    texts = {0: "one text of some words that two rows share", 1: "quite another text with words of its own here"}
+    rows = [(3, texts[0]), (5, texts[0]), (5, texts[1]), (5, texts[1])]
+    docs = spark.createDataFrame([(i, t, None, None, "clash", 0) for i, t in rows], SCHEMA)
+    assert sorted((x["doc_id"], x["text"]) for x in simhash.keep_one_of_each(docs).collect()) == [(3, texts[0]), (5, texts[1])]
+
+
 def test_targets_are_shared_out_by_weight():
     shares = mixing.share_out({"a": 10, "b": 1000, None: 500}, (5, 2, 1), 1.5)
     assert shares["a"] == 20 and sum(shares.values()) == pytest.approx(1.5 * 1510)
