@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinesift.config import scratch_path
 from cinesift.jobs.common import CATALOG_ALL_SQL, EDGES_SQL, catalog_all, edges, rekeyed_log, table
-from cinesift.operators import graph, relational
+from cinesift.operators import graph, relational, similarity
 from cinesift.plans import dense
 
 K = graph.DEFAULT_K
@@ -174,3 +174,36 @@ SELECT 'user' AS side, row_number() OVER (ORDER BY n, userId) AS position, userI
 UNION ALL
 SELECT 'title', row_number() OVER (ORDER BY n, imdbId NULLS LAST), imdbId, n FROM titles
 """
+
+
+# The log is taken in as it grew: up to July 2017, up to September 2020, and the rest.
+ADDITION_TIMES = (1_500_000_000, 1_600_000_000)
+
+
+def update_dense_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The dense set of the older ratings, kept up to date while two later parts of the log are added."""
+    log = rekeyed_log(spark, folder)
+    saved = dense.GrowingDenseRatings(spark, scratch_path(spark, "growing_dense_ratings"))
+    for first, last in zip((None, *ADDITION_TIMES), (*ADDITION_TIMES, None), strict=True):
+        new = log if first is None else log.where(F.col("timestamp") >= first)
+        result = saved.add(new if last is None else new.where(F.col("timestamp") < last))
+    return dense.narrow_types(result, "since")
+
+
+def similar_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """For every title, the ten others liked by the same users. A rating of 4 or more is a like."""
+    return similarity.most_similar(edges(spark, folder).where(F.col("rating") >= 4))
+
+
+SIMILAR_TITLES_SQL = f"""
+WITH likes AS (SELECT DISTINCT userId, imdbId FROM ({EDGES_SQL}) e WHERE rating >= 4 AND imdbId IS NOT NULL),
+sizes AS (SELECT imdbId, count(*) AS n FROM likes GROUP BY imdbId),
+pairs AS (
+  SELECT a.imdbId, b.imdbId AS other_imdbId, count(*) AS common
+  FROM likes a JOIN likes b ON a.userId = b.userId AND a.imdbId <> b.imdbId GROUP BY ALL),
+scored AS (
+  SELECT p.*, common / (s.n + o.n - common) AS score
+  FROM pairs p JOIN sizes s ON p.imdbId = s.imdbId JOIN sizes o ON p.other_imdbId = o.imdbId)
+SELECT imdbId, row_number() OVER (PARTITION BY imdbId ORDER BY score DESC, other_imdbId) AS rank, other_imdbId, common, score
+FROM scored QUALIFY rank <= 10
+"""

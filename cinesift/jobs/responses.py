@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.config import scratch_path
 from cinesift.jobs.common import table
-from cinesift.plans import responses
+from cinesift.plans import responses, retries
 
 
 def _responses(spark, folder):
@@ -174,3 +174,18 @@ def stamp_fetch_date(spark: SparkSession, folder: str) -> DataFrame:
 STAMP_FETCH_DATE_SQL = f"""
 SELECT tconst, type, current_date AS date_fetched, CAST(current_date - 365999 AS DATE) AS cutoff FROM ({WIDE_SQL}) w
 """
+
+
+def plan_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """When to ask again for each title whose last lookup failed."""
+    return retries.plan_retries(_responses(spark, folder))
+
+
+PLAN_RETRIES_SQL = f"""
+WITH a AS (SELECT tconst, received_at, parsed FROM ({PARSED_SQL.format(source="tmdb_responses")}) p),
+s AS (SELECT tconst, max(received_at) AS last_success FROM a WHERE parsed GROUP BY tconst)
+SELECT a.tconst, count(*) AS failures, max(received_at) AS last_failed,
+       max(received_at) + to_hours(CAST(least(24 * pow(2, least(count(*) - 1, 10)), 720) AS INTEGER)) AS next_attempt
+FROM a LEFT JOIN s ON a.tconst = s.tconst
+WHERE NOT parsed AND (last_success IS NULL OR received_at > last_success) GROUP BY a.tconst
+"""

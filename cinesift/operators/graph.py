@@ -184,6 +184,38 @@ def k_core_bounded(
     return _prune(edges, k, user, title, rounds, on_round, limit)
 
 
+def grow_core(
+    rows: DataFrame,
+    k: int = DEFAULT_K,
+    user: str = USER,
+    title: str = TITLE,
+    user_in: str = "user_in",
+    title_in: str = "title_in",
+    limit: int = BROADCAST_KEY_LIMIT,
+) -> DataFrame:
+    """The rows that join a k-core that is known already, from all rows outside it.
+
+    ``user_in`` and ``title_in`` say whether a row's user and title are in the core; those stay, whatever happens to
+    these rows. All rows of the others lie outside the core, so their degrees can be counted here alone. Without
+    anybody in the core this is ``k_core``. Each round's rows are checkpointed; they shrink quickly.
+    """
+    while True:
+        removed = 0
+        held = []
+        for key, known in ((title, title_in), (user, user_in)):
+            few = degrees(rows.where(~F.col(known)), key).where(F.col("n") < k).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(few)
+            if n := few.count():
+                rows = filter_by_keys(rows, few, key, keep=False, n_keys=n, limit=limit, unique=True)
+            removed += n
+        if removed:
+            rows = rows.checkpoint(eager=True)
+        for d in held:
+            d.unpersist()
+        if not removed:
+            return rows
+
+
 def group_size_filter(edges: DataFrame, key: str = TITLE, k: int = DEFAULT_K, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Rows whose ``key`` group has at least ``k`` rows; one pruning pass."""
     return prune_pass(edges, key, k, limit).edges

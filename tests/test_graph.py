@@ -24,9 +24,9 @@ def peel(edges, k):
     """Plain-Python k-core: remove rows of low-degree titles, then users, until stable."""
     cur = list(edges)
     while True:
-        dt = collections.Counter(t for _, t in cur)
+        dt = collections.Counter(t for _, t, *_ in cur)
         nxt = [e for e in cur if dt[e[1]] >= k]
-        du = collections.Counter(u for u, _ in nxt)
+        du = collections.Counter(u for u, *_ in nxt)
         nxt = [e for e in nxt if du[e[0]] >= k]
         if len(nxt) == len(cur):
             return nxt
