@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinesift.config import scratch_path
 from cinesift.jobs.common import CATALOG_ALL_SQL, EDGES_SQL, catalog_all, edges, rekeyed_log, table
-from cinesift.operators import graph, relational, similarity
+from cinesift.operators import graph, relational, similarity, tastes
 from cinesift.plans import dense
 
 K = graph.DEFAULT_K
@@ -207,3 +207,19 @@ scored AS (
 SELECT imdbId, row_number() OVER (PARTITION BY imdbId ORDER BY score DESC, other_imdbId) AS rank, other_imdbId, common, score
 FROM scored QUALIFY rank <= 10
 """
+
+
+def genre_tastes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's taste by genre."""
+    return tastes.genre_profile(*(table(spark, folder, t) for t in ("ml_ratings", "ml_links", "title_basics")))
+
+
+GENRE_TASTES_SQL = """
+WITH r AS (
+  SELECT userId, rating, tconst, genres FROM ml_ratings r JOIN ml_links l ON r.movieId = l.movieId
+  JOIN title_basics b ON b.tconst = 'tt' || l.imdbId),
+o AS (SELECT userId, avg(rating) AS overall_mean FROM r GROUP BY userId),
+g AS (SELECT userId, rating, tconst, unnest(list_distinct(string_split(genres, ','))) AS genre FROM r)
+SELECT g.userId, genre, count(DISTINCT tconst) AS n_titles, count(*) AS n_ratings, avg(rating) AS mean_rating, any_value(overall_mean) AS overall_mean
+FROM g JOIN o ON g.userId = o.userId WHERE genre <> '' GROUP BY g.userId, genre
+"""

@@ -189,3 +189,23 @@ SELECT a.tconst, count(*) AS failures, max(received_at) AS last_failed,
 FROM a LEFT JOIN s ON a.tconst = s.tconst
 WHERE NOT parsed AND (last_success IS NULL OR received_at > last_success) GROUP BY a.tconst
 """
+
+
+def audit_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each match that the lookup found is the work that was asked for."""
+    return responses.audit_matches(_responses(spark, folder), table(spark, folder, "title_basics"), table(spark, folder, "title_akas"))
+
+
+AUDIT_MATCHES_SQL = f"""
+WITH m AS (SELECT *, coalesce(title, name) AS matched_title FROM ({fields_sql(f"({LATEST_SQL})")}) f WHERE type IS NOT NULL),
+names AS (
+  SELECT tconst, primaryTitle AS name FROM title_basics UNION ALL SELECT tconst, originalTitle FROM title_basics
+  UNION ALL SELECT titleId, title FROM title_akas),
+plain AS (SELECT DISTINCT tconst, trim(nfc_normalize(lower(name)), ' ') AS name FROM names)
+SELECT m.tconst, type, matched_title,
+       type = CASE WHEN titleType = 'movie' THEN 'movie' WHEN titleType IN ('tvSeries', 'tvMiniSeries') THEN 'tv' END AS type_agrees,
+       EXISTS (FROM plain p WHERE p.tconst = m.tconst AND p.name IN (
+         trim(nfc_normalize(lower(matched_title)), ' '), trim(nfc_normalize(lower(m.original_title)), ' '))) AS title_agrees,
+       CAST(year(date_release) - startYear AS INTEGER) AS year_gap
+FROM m LEFT JOIN title_basics b ON b.tconst = m.tconst
+"""

@@ -1,6 +1,6 @@
-"""Personal recommendations: learned factors for users and titles.
+"""What each user likes: their taste by genre, and learned factors for users and titles.
 
-A rating is explained by the user's own mean and by how the user's factors fit the title's. The factors come from
+For the factors, a rating is explained by the user's own mean and by how the user's factors fit the title's. The factors come from
 Spark's alternating least squares, fitted to what the mean leaves over.
 """
 
@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinesift.config import shared_dir
+from cinesift.config import BROADCAST_KEY_LIMIT, shared_dir
 from cinesift.operators.relational import with_position
 
 RANK = 8
@@ -21,6 +21,26 @@ REGULARIZATION = 0.1
 MEAN_WEIGHT = 5.0  # ratings at the overall mean that every user's own mean starts from
 
 
+def genre_profile(ratings: DataFrame, links: DataFrame, basics: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """How much every user watches of each genre and how they rate it, beside their mean over everything.
+
+    A rating counts fully for each genre of its title. Ratings of movies without a title in ``basics`` are left out; those of titles
+    without genres count for ``overall_mean`` only. Ratings are summed per user and title first, so that neither a title
+    that many rate nor one with many genres multiplies them.
+    """
+    named = links.select("movieId", F.concat(F.lit("tt"), "imdbId").alias("tconst"))
+    genres = F.array_distinct(F.filter(F.split("genres", ","), lambda g: g != "")).alias("genres")
+    titles = named.join(basics.select("tconst", genres), "tconst")
+    if titles.count() <= limit:
+        titles = F.broadcast(titles)
+    seen = ratings.select("userId", "movieId", "rating").join(titles, "movieId").groupBy("userId", "tconst", "genres")
+    seen = seen.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    overall = seen.groupBy("userId").agg((F.sum("total") / F.sum("n")).alias("overall_mean"))
+    each = seen.select("userId", "n", "total", F.explode("genres").alias("genre")).groupBy("userId", "genre")
+    profile = each.agg(F.count("*").alias("n_titles"), F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+    return profile.join(overall, "userId").select("userId", "genre", "n_titles", "n_ratings", "mean_rating", "overall_mean")
+
+
 @dataclass
 class TasteModel:
     factors: ALSModel

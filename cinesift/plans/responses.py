@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.functions.dates import as_date, refetch_cutoff
+from cinesift.functions.names import plain_name
 from cinesift.functions.responses import first_match, first_match_type, harmonized, is_parsed, is_success, parse_body
+from cinesift.operators.duplicates import names_of_titles
 from cinesift.schemas import PAYLOAD_COLUMNS
 
 RECORD_COLUMNS = [
@@ -132,3 +134,25 @@ def widen_latest(responses: DataFrame) -> DataFrame:
 def stamp_fetch_date(records: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """New records stamped with the run date, with the default refetch cutoff beside it."""
     return records.withColumn("date_fetched", as_date(as_of)).withColumn("cutoff", refetch_cutoff(as_of))
+
+
+def audit_matches(responses: DataFrame, basics: DataFrame, akas: DataFrame) -> DataFrame:
+    """Each title's latest answer that has a match, compared with the catalog.
+
+    ``type_agrees`` compares the kinds, where the catalog has a movie or series; ``title_agrees`` says whether a name of the
+    match is one that the title is known by, without regard to case, outer blanks and Unicode form; ``year_gap`` is the
+    year of release less the catalog's. Titles missing from ``basics`` stay, with nulls.
+    """
+    found = chosen_results(latest_responses(responses)).withColumn("matched_title", F.coalesce("title", "name"))
+    of_matched = found.select("tconst", F.explode(F.array("matched_title", "original_title")).alias("name"))
+    agreeing = (
+        of_matched.where(F.col("name").isNotNull()).withColumn("name", plain_name("name"))
+        .join(names_of_titles(basics, akas), ["tconst", "name"], "left_semi")
+        .select("tconst").distinct().withColumn("title_agrees", F.lit(True))
+    )
+    kind = F.when(F.col("titleType") == "movie", "movie").when(F.col("titleType").isin("tvSeries", "tvMiniSeries"), "tv")
+    listed = basics.select("tconst", kind.alias("kind"), "startYear")
+    return found.join(listed, "tconst", "left").join(agreeing, "tconst", "left").select(
+        "tconst", "type", "matched_title", (F.col("type") == F.col("kind")).alias("type_agrees"),
+        F.coalesce("title_agrees", F.lit(False)).alias("title_agrees"), (F.year("date_release") - F.col("startYear")).alias("year_gap"),
+    )
