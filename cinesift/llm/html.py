@@ -24,7 +24,6 @@ from math import e, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cinesift.llm.words import in_pieces
@@ -35,7 +34,7 @@ INLINE = frozenset(
     " sub sup time tt u var wbr".split()
 )
 REMOVED = frozenset(
-    "aside audio button canvas datalist dialog embed footer form head header iframe input menu nav noscript object option"
+    "aside audio button canvas datalist dialog embed footer head header iframe input menu nav noscript object option"
     " script select style svg template textarea title video".split()
 )
 # Words in class, id or role that mark a part as not the article.
@@ -67,8 +66,8 @@ class _Tree(HTMLParser):
             self._end(_ENDS[tag], _FENCES)
         top = self.open[-1]
         gone = self.removed[top] or tag in REMOVED
-        labelled = False
-        if not gone and attrs and tag not in _TEXT_WHOLE:
+        labelled = not gone and tag == "form"  # some sites put the whole page in one
+        if not gone and not labelled and attrs and tag not in _TEXT_WHOLE:
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             labelled = bool(named) and not _LABELS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
         self.tags.append(tag)
@@ -235,8 +234,8 @@ def main_text(html: str | None) -> str:
 
 def extract_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:
     """All rows of `pages`, with the main text in a column `name` in place of the markup."""
-    rows = pages.drop(name).withColumn("_html", F.col(html_col)).drop(html_col)
-    columns = rows.columns[:-1]
+    columns = [c for c in pages.columns if c not in (name, html_col)]
+    rows = pages.select(*columns, html_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):

@@ -169,6 +169,18 @@ def test_labels_of_wrappers_do_not_remove_the_article(page):
     assert html.main_text(page % LONG).split("\n") == STORY
 
 
+@pytest.mark.parametrize("inner", ["%s", "<main>%s</main>", "<div class=sidebar><p>Side</p></div><article>%s</article>"])
+def test_a_form_around_the_whole_page_keeps_the_article(inner):
+    sign_up = "<form action=/join><p>Join our letter for news every week.</p><input name=mail></form>"
+    page = f"<form id=aspnetForm method=post><nav><a href=/>Home</a></nav>{inner % (LONG + sign_up)}</form>"
+    assert html.main_text(page).split("\n") == STORY
+
+
+def test_other_columns_of_pages_stay(spark):
+    pages = spark.createDataFrame([(1, "<p>one", "own", "old")], "page_id long, html string, _html string, text string")
+    assert html.extract_text(pages).first().asDict() == {"page_id": 1, "_html": "own", "text": "one"}
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + "deep text" + "</div>" * 20_000
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "plain & simple"), (4, deep), (5, "<p"), (6, "<nav>x</nav>")], "page_id long, html string")
