@@ -77,6 +77,19 @@ def test_a_mix_comes_near_its_targets(spark):
     assert mixing.repeat_rows(docs).columns == docs.columns and mixing.repeat_rows(docs.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    r = random.Random(8)
+    lengths = {"ten": [r.randint(50, 900) for _ in range(10)], "giant": [9000] + [r.randint(20, 150) for _ in range(99)], "one": [700], None: [400] * 8}
+    rows = [(s, n) for s, sizes in lengths.items() for n in sizes]
+    mixed = mixing.mix(spark.createDataFrame(rows, "source string, n long"), size=F.col("n"))
+    got = mixed.groupBy("row.source").agg(F.first("target").alias("t"), F.sum(F.col("copies") * F.col("size")).alias("got"), F.max("copies").alias("most"))
+    found = {x["source"]: x for x in got.collect()}
+    assert all(x["most"] <= 2 for x in found.values())
+    assert all(abs(found[s]["got"] - found[s]["t"]) <= 0.01 * found[s]["t"] for s in ("ten", "giant"))
+    # Documents of one length only can miss by half of it.
+    assert abs(found["one"]["got"] - found["one"]["t"]) <= 350 and abs(found[None]["got"] - found[None]["t"]) <= 200
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     rows = [(i, f"text {i % 97}" if i % 3 else f"own {i}", None, None, "clash", 0) for i in range(2000)]
     rows += [(None, "hot", None, None, "", 0)] * 1000  # a third of all rows
