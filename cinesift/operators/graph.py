@@ -100,6 +100,8 @@ def prune_pass(edges: DataFrame, key: str, k: int, limit: int = BROADCAST_KEY_LI
 # Rounds between checkpoints of the pruned rows. In between, each round's rows are its input filtered
 # by the (persisted) degree tables, so a plan never holds more than this many rounds of filters.
 CHECKPOINT_EVERY = 3
+# Pairs of users and titles that one task reads in about the time it takes to start a job.
+NARROW_ABOVE = 100_000
 
 
 def _prune(
@@ -221,84 +223,137 @@ def group_size_filter(edges: DataFrame, key: str = TITLE, k: int = DEFAULT_K, li
     return prune_pass(edges, key, k, limit).edges
 
 
-def _h_index(pairs: DataFrame, vertex: str, est: str, mult: str) -> DataFrame:
-    """Per vertex, the largest h such that at least h edge rows reach neighbours of estimate >= h.
+def _lower(pairs: DataFrame, own: str, other: str, others: DataFrame, vertices: DataFrame, small: bool) -> DataFrame:
+    """New estimates of one side: the largest h such that h rows lead to neighbours of estimate h or more.
 
-    ``pairs`` holds (vertex, neighbour estimate, multiplicity). It is first summed per (vertex,
-    estimate), so a vertex's group is bounded by the number of distinct estimates, not its degree.
+    Rows are first summed per vertex and neighbour's estimate, so a vertex's group is bounded by the number
+    of distinct estimates, not by its degree. What is known of a vertex joins as rows of its own: ``above``
+    rows that count at every level up to ``hi``, and the level ``lo`` below which it cannot fall.
     """
-    per_value = pairs.groupBy(vertex, est).agg(F.sum(mult).alias("_m"))
-    w = Window.partitionBy(vertex).orderBy(F.desc(est)).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        per_value.withColumn("_s", F.sum("_m").over(w))
-        .groupBy(vertex)
-        .agg(F.max(F.least(F.col(est), F.col("_s"))).alias("_h"))
+    side = others.select(F.col("id").alias("_id"), F.col("est").alias("level"))
+    side = F.broadcast(side) if small else side
+    near = pairs.join(side, F.col(other).eqNullSafe(F.col("_id"))).select(F.col(own).alias("id"), "level", "m")
+    known = F.inline(F.array(F.struct(F.col("hi").alias("level"), F.col("above").alias("m")), F.struct(F.col("lo").alias("level"), F.col("lo").alias("m"))))
+    rows = near.unionByName(vertices.select("*", known), allowMissingColumns=True)
+    state = ["lo", "hi", "above"]
+    levels = rows.groupBy("id", "level").agg(F.sum("m").alias("m"), *[F.max(c).alias(c) for c in ["est", *state]])
+    down = Window.partitionBy("id").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
+    h = F.max(F.least("level", "reached"))
+    return levels.withColumn("reached", F.sum("m").over(down)).groupBy("id").agg(
+        F.max("est").alias("old"), F.least(F.max("est"), h).alias("est"), *[F.max(c).alias(c) for c in state]
     )
 
 
+def open_ranges(falls: dict[int, int], top: int) -> list[tuple[int, int]]:
+    """The levels that some estimate fell through, as ranges (lo, hi] that do not touch, up to ``top``.
+
+    ``falls`` holds the highest old estimate by new estimate.
+    """
+    ranges: list[tuple[int, int]] = []
+    for new, old in sorted(falls.items()):
+        old = min(old, top)
+        if ranges and new <= ranges[-1][1]:
+            ranges[-1] = (ranges[-1][0], max(old, ranges[-1][1]))
+        elif new < old:
+            ranges.append((new, old))
+    return ranges
+
+
+def _narrow(
+    pairs: DataFrame, users: DataFrame, titles: DataFrame, ranges: list[tuple[int, int]], small: tuple[bool, bool]
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Pairs, users and titles that can still change, and the estimates that are final.
+
+    Only pairs with both ends in the same range are kept. Neighbours above a vertex's range count for it
+    whatever happens, so they become part of its ``above``; those below it never count again.
+    """
+    listed = F.inline(F.array(*[F.struct(F.lit(lo).cast("long").alias("lo"), F.lit(hi).cast("long").alias("hi")) for lo, hi in ranges]))
+    levels = pairs.sparkSession.range(1).select(listed)
+    # At most as many rows as there are different estimates, about the root of the number of ratings.
+    levels = F.broadcast(levels.select("lo", "hi", F.explode(F.expr("sequence(lo + 1, hi)")).alias("est")))
+    users, titles = (v.select("id", "est", "above").join(levels, "est", "left") for v in (users, titles))
+    ends = pairs
+    for name, v, few in (("u", users, small[0]), ("t", titles, small[1])):
+        v = v.select(F.col("id").alias(f"{name}_id"), F.col("est").alias(f"{name}_est"), F.col("hi").alias(f"{name}_hi"))
+        ends = ends.join(F.broadcast(v) if few else v, F.col(name).eqNullSafe(F.col(f"{name}_id")))
+
+    def still_open(vertices: DataFrame, own: str, other: str) -> DataFrame:
+        more = ends.where(F.col(f"{other}_est") > F.col(f"{own}_hi")).groupBy(F.col(own).alias("_id")).agg(F.sum("m").alias("more"))
+        left = vertices.where("hi IS NOT NULL").join(more, F.col("id").eqNullSafe(F.col("_id")), "left")
+        return left.select("id", "est", "lo", "hi", (F.col("above") + F.coalesce("more", F.lit(0))).alias("above"))
+
+    final = _both_sides(users.where("hi IS NULL"), titles.where("hi IS NULL")).checkpoint(eager=True)
+    kept = ends.where("u_hi = t_hi").select("u", "t", "m").checkpoint(eager=True)
+    open_users = still_open(users, "u", "t").checkpoint(eager=True)
+    return kept, open_users, still_open(titles, "t", "u").checkpoint(eager=True), final
+
+
+def _both_sides(users: DataFrame, titles: DataFrame) -> DataFrame:
+    sides = (("user", users), ("title", titles))
+    u, t = (v.select(F.lit(s).alias("side"), F.col("id").cast("string").alias("id"), F.col("est").alias("core")) for s, v in sides)
+    return u.unionByName(t)
+
+
 def core_numbers(
     edges: DataFrame,
     user: str = USER,
     title: str = TITLE,
     max_iterations: int | None = None,
     limit: int = BROADCAST_KEY_LIMIT,
+    narrow_above: int = NARROW_ABOVE,
 ) -> DataFrame:
     """For every user and title, the greatest k whose k-core still contains it (its core number).
 
-    Uses the h-index iteration of distributed k-core decomposition: every estimate starts at the
-    degree and is lowered to the h-index of its neighbours' estimates, counting each row, until no
-    estimate changes. The fixed point is the core number. The edge list is aggregated to (user,
-    title, multiplicity) once and never shuffled again while the vertex tables fit the broadcast
-    limit: each side's estimates are broadcast to the edges and only the per-(vertex, estimate) sums,
-    combined map-side, cross the network, so a hot vertex does not land whole in one task. Each
-    iteration updates users, then titles from the new user estimates, and counts both sides' changes
-    in one job; the vertex tables are persisted each iteration and checkpointed every few.
+    Every estimate starts at the degree and is lowered to the h-index of its neighbours' estimates, counting
+    each row, until no title's estimate changes. Users are updated first, then titles from the new users.
+
+    If no title fell through level k in an iteration, the vertices at k or above are the k-core. So a vertex
+    whose estimate is such a level is final, and the others can only fall within the range of levels around
+    them that are still crossed. Every few iterations the pairs are narrowed to those with both ends in one
+    range: late iterations read only the part of the graph that can still change. Once no more than
+    ``narrow_above`` pairs are left, reading them costs less than narrowing them, so they stay as they are.
+
+    Vertex tables within ``limit`` are broadcast to the pairs, and only sums per vertex and estimate cross the
+    network, combined map-side. A null user or title is one vertex like any other.
     """
-    pairs = edges.groupBy(user, title).agg(F.count(F.lit(1)).alias("_mult")).checkpoint(eager=True)
-    users = pairs.groupBy(user).agg(F.sum("_mult").alias("_eu")).checkpoint(eager=True)
-    titles = pairs.groupBy(title).agg(F.sum("_mult").alias("_et")).checkpoint(eager=True)
-    small_users, small_titles = users.count() <= limit, titles.count() <= limit
+    pairs = edges.groupBy(F.col(user).alias("u"), F.col(title).alias("t")).agg(F.count(F.lit(1)).alias("m")).checkpoint(eager=True)
+    unknown = [F.lit(0).cast("long").alias("lo"), F.lit(2**62).alias("hi"), F.lit(0).cast("long").alias("above")]
+    users, titles = (
+        pairs.groupBy(F.col(side).alias("id")).agg(F.sum("m").alias("est")).select("*", *unknown).checkpoint(eager=True) for side in ("u", "t")
+    )
+    small = users.count() <= limit, titles.count() <= limit
+    n_pairs = pairs.count()
+    final: list[DataFrame] = []
     held: list[DataFrame] = []
     it = 0
     while max_iterations is None or it < max_iterations:
         it += 1
-        t_side = F.broadcast(titles) if small_titles else titles
-        with_t = pairs.join(t_side, pairs[title].eqNullSafe(t_side[title])).select(pairs[user], "_et", "_mult")
-        hu = _h_index(with_t, user, "_et", "_mult")
-        new_users = (
-            users.join(hu, user, "left").select(user, F.least("_eu", F.coalesce("_h", "_eu")).alias("_new"), "_eu")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        next_users = new_users.select(user, F.col("_new").alias("_eu"))
-
-        u_side = F.broadcast(next_users) if small_users else next_users
-        with_u = pairs.join(u_side, user).select(pairs[title], "_eu", "_mult")
-        ht = _h_index(with_u, title, "_eu", "_mult")
-        new_titles = (
-            titles.join(ht, titles[title].eqNullSafe(ht[title]), "left")
-            .select(titles[title], F.least("_et", F.coalesce("_h", "_et")).alias("_new"), "_et")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        changes = (
-            new_users.where(F.col("_new") != F.col("_eu")).select(F.lit("user").alias("side"))
-            .unionByName(new_titles.where(F.col("_new") != F.col("_et")).select(F.lit("title").alias("side")))
-            .groupBy("side").count()
-        )
-        changed = {r["side"]: int(r["count"]) for r in changes.collect()}
-        users, titles = next_users, new_titles.select(title, F.col("_new").alias("_et"))
-        held += [new_users, new_titles]
-        log.info("core numbers iteration %d: %s estimates changed", it, changed)
-        if not changed:
+        users = _lower(pairs, "u", "t", titles, users, small[1]).persist(StorageLevel.MEMORY_AND_DISK)
+        titles = _lower(pairs, "t", "u", users, titles.drop("old"), small[0]).persist(StorageLevel.MEMORY_AND_DISK)
+        held += [users, titles]
+        fell = titles.where("est < old").groupBy("est").agg(F.max("old").alias("old"))
+        falls = {r["est"]: r["old"] for r in fell.collect()}
+        log.info("core numbers iteration %d: titles fell to %d levels", it, len(falls))
+        if not falls:
             break
+        users, titles = users.drop("old"), titles.drop("old")
         if it % CHECKPOINT_EVERY == 0:
-            users, titles = users.checkpoint(eager=True), titles.checkpoint(eager=True)
+            if n_pairs > narrow_above:
+                top = users.select("est").unionByName(titles.select("est")).agg(F.max("est")).first()[0]
+                pairs, users, titles, done = _narrow(pairs, users, titles, open_ranges(falls, top), small)
+                n_pairs = pairs.count()
+                final.append(done)
+            else:
+                users, titles = users.checkpoint(eager=True), titles.checkpoint(eager=True)
             for d in held:
                 d.unpersist()
             held = []
-    users, titles = users.checkpoint(eager=True), titles.checkpoint(eager=True)
+    out = _both_sides(users, titles).checkpoint(eager=True)
     for d in held:
         d.unpersist()
-    u_out = users.select(F.lit("user").alias("side"), F.col(user).cast("string").alias("id"), F.col("_eu").cast("bigint").alias("core"))
-    t_out = titles.select(F.lit("title").alias("side"), F.col(title).cast("string").alias("id"), F.col("_et").cast("bigint").alias("core"))
-    return u_out.unionByName(t_out)
+    for done in final:
+        out = out.unionByName(done)
+    return out
 
 
 def _at_or_above(levels: DataFrame, ks: list[int], name: str) -> DataFrame:

@@ -103,15 +103,38 @@ def brute_core_numbers(edges):
         k += 1
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_core_numbers_match_repeated_peeling(spark, seed):
+@pytest.mark.parametrize("seed,options", [(4, {}), (5, {"limit": 0, "narrow_above": 0})])
+def test_core_numbers_match_repeated_peeling(spark, seed, options):
     edges = random_edges(seed, n=300)
-    got = {(r.side, r.id): r.core for r in graph.core_numbers(_df(spark, edges)).collect()}
+    got = {(r.side, r.id): r.core for r in graph.core_numbers(_df(spark, edges), **options).collect()}
     expect = brute_core_numbers(edges)
     for key, c in got.items():
         assert expect.get(key, 0) == c, key
 
 
+def test_core_numbers_of_a_long_chain_read_a_shrinking_part(spark, monkeypatch):
+    # Dense blocks of different sizes, and a chain along which estimates fall one step an iteration.
+    edges = [(100 * b + u, f"b{b}t{t:02d}") for b in (4, 7, 9) for u in range(b) for t in range(b)]
+    edges += [(1000 + i, f"c{i + d:03d}") for i in range(12) for d in (0, 1)] + [(None, "c000"), (400, "b7t00"), (700, "b9t01")] * 2
+    left, narrow = [], graph._narrow
+
+    def counted(*args):
+        out = narrow(*args)
+        left.append(out[0].count())
+        return out
+
+    monkeypatch.setattr(graph, "_narrow", counted)
+    df = spark.createDataFrame(edges, "userId int, imdbId string")
+    got = {(r.side, r.id): r.core for r in graph.core_numbers(df, narrow_above=0).collect()}
+    assert got == {(s, None if i == "None" else i): c for (s, i), c in brute_core_numbers(edges).items()}
+    assert left == sorted(left, reverse=True) and left[0] < len(set(edges)) / 2
+
+
+def test_open_ranges_merge_where_they_touch():
+    assert graph.open_ranges({1: 3, 3: 5, 7: 8, 9: 100}, 12) == [(1, 5), (7, 8), (9, 12)]
+    assert graph.open_ranges({}, 5) == []
+
+
 def test_sweep_matches_direct_cores(spark):
     edges = random_edges(6, n=350)
     got = {r.k: (r.rows, r.users, r.titles) for r in graph.k_core_sweep(_df(spark, edges), (1, 4, 8, 30)).collect()}
