@@ -100,8 +100,8 @@ def prune_pass(edges: DataFrame, key: str, k: int, limit: int = BROADCAST_KEY_LI
 # Rounds between checkpoints of the pruned rows. In between, each round's rows are its input filtered
 # by the (persisted) degree tables, so a plan never holds more than this many rounds of filters.
 CHECKPOINT_EVERY = 3
-# Pairs of users and titles that one task reads in about the time it takes to start a job.
-NARROW_ABOVE = 100_000
+# Narrowing half a million pairs took longer than it saved.
+NARROW_ABOVE = 1_000_000
 
 
 def _prune(
