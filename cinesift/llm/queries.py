@@ -74,7 +74,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents in 24 shards of equal row counts, with equal texts side by side."""
+    """Documents in 24 shards of equal row counts, with equal texts side by side and those that share sentences
+    in one shard where there is room."""
     docs = _table(spark, folder, "documents")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
@@ -82,8 +83,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
+        sharding.sentence_links(text).alias("sentences"),
     )
-    dealt = sharding.assign_shards(rows, "doc_id", F.xxhash64("text_hash", "text_crc32", "size"), shards=24)
+    dealt = sharding.assign_shards(rows, "doc_id", F.struct("text_hash", "text_crc32", "size"), 24, F.col("sentences"))
     return dealt.select(
         "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

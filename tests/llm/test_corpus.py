@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 import pytest
@@ -112,6 +113,22 @@ def test_large_groups_take_no_more_shards_than_they_need(spark):
     assert found["third"] == 8 and found["tight"] <= 2
 
 
+def test_linked_groups_move_to_one_shard(spark):
+    # 300 families of four edited copies, among 1200 texts without links; one sentence is in a third of all texts.
+    same = "This sentence stands in very many of the documents."
+    texts = [f"Here the long first sentence of family {i // 4} begins. And this is edit {i} of its second one." for i in range(1200)]
+    texts += [f"Nothing else says what text {i} says here." for i in range(1200)]
+    texts = [f"{t} {same}" if i % 3 == 0 else t for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, None, None, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    cut = {}
+    for rounds in (0, sharding.ROUNDS):
+        dealt = sharding.assign_shards(docs, "doc_id", F.xxhash64("text"), 24, sharding.sentence_links(F.col("text")), rounds)
+        shard = {x["doc_id"]: x["shard"] for x in dealt.select("row.doc_id", "shard").collect()}
+        assert sorted(Counter(shard.values()).values()) == [100] * 24
+        cut[rounds] = sum(len({shard[i + k] for k in range(4)}) - 1 for i in range(0, 1200, 4))
+    assert cut[0] > 800 and cut[sharding.ROUNDS] < 300
+
+
 def test_addresses_are_judged_by_rules_then_words(spark):
     rules = [urls.Rule("allow", "com/"), urls.Rule("block", "example.com/en/"), urls.Rule("allow", "www.example.com/en/")]
     pages = [
