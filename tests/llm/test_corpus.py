@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -157,9 +158,46 @@ def test_rare_words_of_addresses_count_however_many_there_are(spark):
     frame = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
     found = {x["page_id"]: x["verdict"] for x in urls.judge_pages(frame, []).collect()}
     assert len(found) == len(pages) and found[0] == "block" and found[1] == "allow"
-    host, path = urls.host_and_path("url")
-    split = urls.segmenter(frame, frame.select(host.alias("host"), path.alias("path")))
-    assert split.split("quietgarden") == ("quiet", "garden")
+
+
+def test_names_are_split_into_their_most_frequent_words(spark):
+    long_word = "donaudampfschifffahrtsgesellschaft"
+    text = f"<p>quiet garden a {'the rapist therapist ' * 5} gardener {long_word}"
+    pages = spark.createDataFrame([(text,), (None,)], "html string")
+    names = ["quietgarden", "therapist", "x", "qqquiet", long_word, "z" * 3000]
+    found = urls.split_names(spark.createDataFrame([(n,) for n in names * 2], "name string"), urls.word_counts(pages))
+    expected = [["quiet", "garden"], ["therapist"], ["x"], ["qq", "quiet"], [long_word], ["z" * 3000]]
+    assert {x["name"]: x["words"] for x in found.collect()} == dict(zip(names, expected, strict=True))
+
+
+def test_splits_cost_least_of_all():
+    r = random.Random(3)
+    for _ in range(200):
+        name = "".join(r.choices("ab", k=r.randint(1, 8)))
+        costs = {"".join(r.choices("ab", k=r.randint(2, 4))): r.uniform(1, 9) for _ in range(4)}
+
+        def cost(words, costs=costs):
+            return sum(min(costs.get(w, 99), 7 + math.log(10) * (len(w) - 1)) for w in words)
+
+        cuts = [[i for i in range(1, len(name)) if mask >> i & 1] for mask in range(0, 2 ** len(name), 2)]
+        ways = [[name[i:j] for i, j in zip([0, *c], [*c, len(name)], strict=True)] for c in cuts]
+        known = [(i, j, costs[name[i:j]]) for i in range(len(name)) for j in range(i + 1, len(name) + 1) if name[i:j] in costs]
+        found = urls.best_split(name, known, 7)
+        assert "".join(found) == name and math.isclose(cost(found), min(map(cost, ways)))
+
+
+@pytest.mark.parametrize("given", [False, True])
+def test_hosts_of_an_unlisted_trade_are_blocked_by_their_other_words(spark, given):
+    # Made-up hosts. No list names bingo or knitting; bonus and wool keep company with labelled hosts.
+    bad = [f"{w}bonus{i}.example.org" for i, w in enumerate(["casino", "poker", "jackpot"] * 10)]
+    good = [f"garden{w}{i}.example.org" for i, w in enumerate(["tools", "wool", "plants"] * 10)]
+    asked = {"bingobonus.example.net": "block", "knittingwool.example.net": "allow"}
+    text = "<p>casino poker jackpot bonus garden tools wool plants bingo knitting"
+    frame = spark.createDataFrame([(i, f"http://{h}/en/", text) for i, h in enumerate([*bad, *good, *asked])], "page_id long, url string, html string")
+    labelled = spark.createDataFrame([(h, True) for h in bad] + [(h, False) for h in good], "host string, bad boolean") if given else None
+    found = {x["host"]: x["verdict"] for x in urls.judge_pages(frame, [], labelled).collect()}
+    assert {h: found[h] for h in asked} == asked
+    assert all(found[h] == "block" for h in bad) and all(found[h] == "allow" for h in good)
 
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=1>Menu</a></nav>
