@@ -36,6 +36,16 @@ def grams(name: str) -> set[str]:
     return {name[i : i + 3] for i in range(max(len(name) - 2, 1))}
 
 
+def test_one_rare_run_in_common_is_not_compared(spark):
+    """Made-up names that all hold the same rare run and differ otherwise, and one that has an edited copy."""
+    letters = "abcdefghijklmnopqrstuvw"
+    names = [f"xyz{''.join(random.Random(i).sample(letters, 12))}" for i in range(60)]
+    names += [names[0] + "q", *(f"{n[3:]} {n[3:6]}" for n in names)]
+    listed = spark.createDataFrame([(2000, n, i) for i, n in enumerate(names)], "year int, name string, id long")
+    assert (0, 60) in (pairs := {tuple(r) for r in duplicates.alike(listed, "year").collect()})
+    assert len(pairs) < 60
+
+
 def test_duplicates_match_brute_force(spark):
     r = random.Random(2)
     basics, akas = [], []
