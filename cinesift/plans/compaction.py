@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import SparkSession
 
-from cinesift.plans.enrich import StoreLayout
+from cinesift.plans.enrich import StoreLayout, holds_batches
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +26,10 @@ def compact_store(spark: SparkSession, store_root: str, file_bytes: int = FILE_B
     if g is None:
         return 0
     parts, paths = layout.live_paths(g)
-    if len(paths) > 1:
-        sizes = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(paths).selectExpr("sum(length)").first()[0]
+    if len(paths) > 1 or any(map(holds_batches, paths)):
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+        sizes = files.load(paths).selectExpr("sum(length)").first()[0]
         files = max(1, math.ceil((sizes or 0) / file_bytes))
-        layout.write_merged(layout.read_paths(paths).coalesce(files), g, parts)
+        layout.write_merged(layout.read_paths(paths).repartition(files), g, parts)
         log.info("merged %d batches of the store into %d files", len(parts), files)
     return len(layout.read(g).inputFiles())

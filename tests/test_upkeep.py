@@ -108,3 +108,12 @@ def test_merged_batches_hold_every_row_once(spark, tmp_path, monkeypatch):
     assert seqs() == list(range(65)) and layout.committed_parts(1) == list(range(7))
     assert compaction.compact_store(spark, layout.root) == 1 and compaction.compact_store(spark, layout.root) == 1
     assert seqs() == list(range(65))
+
+
+def test_batches_written_together_are_merged(spark, tmp_path):
+    layout = enrich.StoreLayout(spark, str(tmp_path))
+    rows = spark.createDataFrame(store_rows(0, 60), TMDB_STORE)
+    layout.write_parts(rows, 1, list(range(6)), (F.col("seq") / 10).cast("int"))
+    assert len(layout.read().inputFiles()) == 6
+    assert compaction.compact_store(spark, layout.root) == 1
+    assert sorted(map(tuple, layout.read().collect())) == sorted(map(tuple, rows.collect()))
