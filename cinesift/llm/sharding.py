@@ -32,12 +32,21 @@ _LARGE_SHARE = 20  # groups of more rows than this part of a shard are placed fi
 _WIDE = -1  # label of groups larger than a shard
 
 
-def sentence_links(text: Column, most: int = 3, shortest: int = 30) -> Column:
-    """Up to `most` hashes of sentences of at least `shortest` characters. Texts that have most sentences in
-    common are likely to share one, as each keeps its smallest hashes."""
+def sentence_links(text: Column, shortest: int = 30) -> Column:
+    """Hashes of all different sentences of at least `shortest` characters."""
     long_ones = F.filter(F.split(text, r"[.!?\n]+"), lambda s: F.length(s) >= shortest)
-    hashes = F.array_distinct(F.transform(long_ones, lambda s: F.xxhash64(F.trim(s))))
-    return F.slice(F.array_sort(hashes), 1, most)
+    return F.array_distinct(F.transform(long_ones, lambda s: F.xxhash64(F.trim(s))))
+
+
+def shared_links(pairs: DataFrame) -> DataFrame:
+    """Links that several groups have, from different rows of `group` and `link`: `group`, `link` and `weight`.
+
+    Links of the same groups become one whose weight is their number, so long passages in common cost no more than
+    a sentence.
+    """
+    members = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("group")), F.bit_xor(F.xxhash64("group", F.lit(1))))
+    links = pairs.groupBy("link").agg(F.count("*").alias("groups"), members.alias("members")).where("groups > 1")
+    return pairs.join(links, "link").groupBy("group", F.col("members").alias("link")).agg(F.count("*").alias("weight"))
 
 
 def _unit_hash(*columns: Column | str) -> Column:
@@ -81,7 +90,7 @@ def _propagate(groups: DataFrame, links: DataFrame, free: list[float], rounds: i
     for turn in range(rounds):
         tally = links.join(groups, "group").groupBy("link", "label").agg(F.sum("n").alias("n"))
         homes = tally.groupBy("link").agg(_most("link", F.col("n"), "label", "home"))
-        votes = links.join(homes, "link").groupBy("group", "home").agg(F.count("*").alias("votes"))
+        votes = links.join(homes, "link").groupBy("group", "home").agg(F.sum("weight").alias("votes"))
         liked = votes.groupBy("group").agg(_most("group", F.col("votes"), "home", "liked"))
         wish = F.when(F.col("fixed"), F.col("label")).otherwise(F.coalesce("liked", "label"))
         wishes = groups.join(liked, "group", "left").select("group", "n", "label", "fixed", wish.alias("wish")).checkpoint()
@@ -116,7 +125,7 @@ def assign_shards(
 
     arrays = F.array().cast("array<bigint>") if links is None else links
     pairs = docs.select(group, F.explode(arrays).alias("link")).distinct().checkpoint()
-    shared = pairs.join(pairs.groupBy("link").count().where("count > 1"), "link", "left_semi").checkpoint()
+    shared = shared_links(pairs).checkpoint()
     linked = shared.select("group").distinct().withColumn("linked", F.lit(True))
     start = F.coalesce("placed", _share_out(_unit_hash("group"), free)).alias("label")
     nodes = groups.join(linked, "group", "left").where("n > 1 or linked").join(F.broadcast(large), "group", "left")

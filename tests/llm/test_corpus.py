@@ -114,6 +114,16 @@ def test_large_groups_take_no_more_shards_than_they_need(spark):
     assert found["third"] == 8 and found["tight"] <= 2
 
 
+def test_every_sentence_in_common_is_a_link(spark):
+    """Made-up texts of 20 sentences; each pair of neighbours shares one sentence, the last two share three."""
+    own = lambda i: [f"sentence number {k} is only in text {i}" for k in range(18)]
+    shared = lambda i: [f"this long sentence is in texts {i} and {i + 1}"]
+    texts = [(i, ". ".join(own(i) + shared(i - 1) + shared(i) + ([f"the end has line {k} of its own" for k in "ab"] if i > 7 else []))) for i in range(10)]
+    pairs = spark.createDataFrame(texts, "group long, text string").select("group", F.explode(sharding.sentence_links(F.col("text"))).alias("link"))
+    found = sharding.shared_links(pairs).groupBy("link").agg(F.sort_array(F.collect_list("group")).alias("of"), F.max("weight").alias("n")).collect()
+    assert sorted((*x["of"], x["n"]) for x in found) == [(i, i + 1, 3 if i == 8 else 1) for i in range(9)]
+
+
 def test_linked_groups_move_to_one_shard(spark):
     # 300 families of four edited copies, among 1200 texts without links; one sentence is in a third of all texts.
     same = "This sentence stands in very many of the documents."
