@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cinesift.operators import duplicates, similarity, tastes
@@ -32,6 +34,16 @@ def test_similar_titles_match_brute_force(spark, part_items, limit):
     assert similarity.most_similar(frame.limit(0)).count() == 0
 
 
+def test_common_counts_do_not_depend_on_the_pieces():
+    r = random.Random(4)
+    rows = [(r.sample(range(1, 9), r.choice([1, 3])), r.sample(range(1, 30), r.choice([1, 20]))) for _ in range(50)] + [([5], [i]) for i in range(1, 30)]
+    wanted = Counter(a * 30 + b for own, others in rows for a in own for b in others)
+    likes = pa.table({"own": [own for own, _ in rows], "others": [others for _, others in rows]})
+    for size in (7, 100, 10_000):
+        keys, counts = (np.concatenate(x) for x in zip(*similarity.common_counts(likes, 30, size), strict=True))
+        assert list(zip(keys.tolist(), counts.tolist(), strict=True)) == sorted(wanted.items())
+
+
 def grams(name: str) -> set[str]:
     return {name[i : i + 3] for i in range(max(len(name) - 2, 1))}
 
