@@ -130,6 +130,19 @@ def test_core_numbers_of_a_long_chain_read_a_shrinking_part(spark, monkeypatch):
     assert left == sorted(left, reverse=True) and left[0] < len(set(edges)) / 2
 
 
+def test_core_numbers_iterate_over_numbered_vertices(spark, monkeypatch):
+    seen, lower = [], graph._lower
+
+    def noted(pairs, *args):
+        seen.append(dict(pairs.dtypes))
+        return lower(pairs, *args)
+
+    monkeypatch.setattr(graph, "_lower", noted)
+    got = {(r.side, r.id): r.core for r in graph.core_numbers(_df(spark, [*EDGES, (None, "a"), (1, None)])).collect()}
+    assert got == {(s, None if i == "None" else i): c for (s, i), c in brute_core_numbers([*EDGES, (None, "a"), (1, None)]).items()}
+    assert seen and all(kinds == {"u": "bigint", "t": "bigint", "m": "bigint"} for kinds in seen)
+
+
 def test_open_ranges_merge_where_they_touch():
     assert graph.open_ranges({1: 3, 3: 5, 7: 8, 9: 100}, 12) == [(1, 5), (7, 8), (9, 12)]
     assert graph.open_ranges({}, 5) == []
