@@ -6,6 +6,7 @@ import random
 import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -102,3 +103,23 @@ def test_recommendations_follow_each_users_taste(spark):
     fitting = [int(t[1:]) % 2 == u % 2 for u, own in lists.items() if u != 100 for _, t, _ in own]
     assert sum(fitting) / len(fitting) > 0.95
     assert tastes.recommend_unrated(tastes.fit_tastes(frame.where("userId = 100 AND imdbId = 't001'"))).count() == 0
+
+
+def test_recommendations_equal_scoring_every_title_but_score_few(spark, monkeypatch):
+    r = random.Random(8)
+    titles = [(t, [r.gauss(0, 3 if t % 10 == 0 else 0.1) for _ in range(3)]) for t in range(600)]
+    users = [(u, [r.gauss(0, 1) for _ in range(3)]) for u in range(40)]
+    rated = {(u, t) for u in range(40) for t in r.sample(range(600), 30)}
+    frame = lambda rows, columns: spark.createDataFrame(rows, columns)
+    factors = SimpleNamespace(userFactors=frame(users, "id int, features array<float>"), itemFactors=frame(titles, "id int, features array<float>"))
+    named = frame([(u, u, 3.0) for u, _ in users], "userId int, user_code int, mean double"), frame([(f"t{t}", t) for t, _ in titles], "imdbId string, title_code int")
+    model = tastes.TasteModel(factors, *named, frame(list(rated), "user_code int, title_code int"), "userId", "imdbId")
+    slices, send = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: slices.append(len(value[0])) or send(value))
+    found = {(x["userId"], x["rank"]): (x["imdbId"], x["score"]) for x in tastes.recommend_unrated(model, 4, slice_titles=40).collect()}
+    for u, own in users:
+        fits = sorted(((-sum(a * b for a, b in zip(own, f, strict=True)), t) for t, f in titles if (u, t) not in rated))[:4]
+        for rank, (fit, t) in enumerate(fits, 1):
+            title, score = found.pop((u, rank))
+            assert title == f"t{t}" and score == pytest.approx(3.0 - fit, abs=1e-4)
+    assert not found and 1 < len(slices) < 6 and set(slices) == {40}
