@@ -162,3 +162,14 @@ def test_min_degree_and_degree_table(spark):
     assert (row.min_title, row.min_user, row.min_degree) == (1, 2, 1)
     degrees = {(r.side, r.id): r.n for r in graph.degree_table(df).collect()}
     assert degrees[("title", "b")] == 3 and degrees[("user", "1")] == 2
+
+
+def test_sweep_stops_as_soon_as_its_own_thresholds_are_settled(spark, monkeypatch):
+    # Along the chain, core numbers fall one step an iteration, all of them below the thresholds.
+    edges = [(100 * b + u, f"b{b}t{t:02d}") for b in (4, 7) for u in range(b) for t in range(b)]
+    edges += [(1000 + i, f"c{i + d:03d}") for i in range(12) for d in (0, 1)] + [(None, "c000"), (None, None), (400, None)]
+    calls, lower = [], graph._lower
+    monkeypatch.setattr(graph, "_lower", lambda *args: calls.append(1) or lower(*args))
+    got = [tuple(r) for r in graph.k_core_sweep(spark.createDataFrame(edges, "userId int, imdbId string"), (4, 7, 9)).collect()]
+    assert sorted(got) == [(4, 65, 11, 11), (7, 49, 7, 7), (9, 0, 0, 0)]
+    assert len(calls) <= 4
